@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cinerank import schemas
 from cinerank.operators.merge import invalid_changes, valid_changes
 from cinerank.session import run_folder
-from cinerank.sources.tables import table_path
 from cinerank.streaming.common import batch_folder, feed, read_batches, run_available
 
 CHANGE_LOG = schemas.RATING_CHANGES
@@ -42,6 +41,6 @@ def change_log(spark: SparkSession, log: str) -> DataFrame:
 def stream_change_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the change feed into a fresh change log and return the log."""
     folder = run_folder(spark, "stream_change_ingest")
-    changes = feed(spark, table_path(data_dir, "rating_changes"), schemas.RATING_CHANGES)
+    changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
     ingest_changes(changes, f"{folder}/log", f"{folder}/quarantine", f"{folder}/checkpoint")
     return change_log(spark, f"{folder}/log")

@@ -14,13 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def feed(spark: SparkSession, path: str, schema: StructType,
+def feed(spark: SparkSession, folder: str, schema: StructType, name_glob: str | None = None,
          max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files at ``path``."""
+    """A streaming DataFrame over the Parquet files in ``folder``.
+
+    ``name_glob`` keeps only files (or sub-folders) whose name matches it,
+    e.g. one table's file among several in the same folder.
+    """
     reader = spark.readStream.schema(schema)
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def run_available(writer, checkpoint: str, name: str | None = None) -> StreamingQuery:

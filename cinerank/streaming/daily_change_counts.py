@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cinerank import schemas
 from cinerank.session import run_folder
-from cinerank.sources.tables import table_path
 from cinerank.streaming.common import feed, run_available
 
 COUNTS = "day date, op string, changes bigint, late bigint"
@@ -44,6 +43,6 @@ def count_changes(spark: SparkSession, changes: DataFrame, out: str, checkpoint:
 
 def stream_daily_change_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_daily_change_counts")
-    changes = feed(spark, table_path(data_dir, "rating_changes"), schemas.RATING_CHANGES)
+    changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
     count_changes(spark, changes, f"{folder}/counts", f"{folder}/checkpoint")
     return spark.read.schema(COUNTS).parquet(f"{folder}/counts")

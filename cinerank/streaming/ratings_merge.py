@@ -24,7 +24,7 @@ from cinerank.session import run_folder
 from cinerank.sources import tables
 from cinerank.streaming.common import feed, run_available
 
-BUCKETS = 64
+BUCKETS = 16
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "timestamp"]
 MARKER_TYPES = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "double"),
                 ("timestamp", "string")]
@@ -36,7 +36,7 @@ def _bucket() -> F.Column:
 
 def store_ratings(ratings: DataFrame, path: str) -> None:
     """Write the starting ratings table, bucketed by pair."""
-    (ratings.select(*RATING_COLUMNS).withColumn("bucket", _bucket())
+    (ratings.select(*RATING_COLUMNS).withColumn("bucket", _bucket()).repartition("bucket")
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
@@ -66,7 +66,7 @@ def merge_stream(spark: SparkSession, changes: DataFrame, table_path: str, stagi
         merged = merged.unionByName(markers)
         stage = f"{staging}/batch={batch_id}"
         merged.write.mode("overwrite").parquet(stage)
-        (spark.read.parquet(stage).write.mode("overwrite")
+        (spark.read.parquet(stage).repartition("bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
         batch.unpersist()
 
@@ -78,6 +78,6 @@ def stream_ratings_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_ratings_merge")
     table = f"{folder}/ratings"
     store_ratings(tables.film_ratings(spark, data_dir), table)
-    changes = feed(spark, tables.table_path(data_dir, "rating_changes"), schemas.RATING_CHANGES)
+    changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
     merge_stream(spark, changes, table, f"{folder}/staging", f"{folder}/checkpoint")
     return stored_ratings(spark, table)

@@ -78,7 +78,7 @@ def _latest(spark: SparkSession, root: str, before: int | None) -> str | None:
 def stream_top_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream film_ratings against the films table; return the last published top five."""
     folder = run_folder(spark, "stream_top_rated")
-    ratings = feed(spark, tables.table_path(data_dir, "film_ratings"), schemas.FILM_RATINGS)
+    ratings = feed(spark, data_dir, schemas.FILM_RATINGS, "film_ratings.parquet")
     published = keep_top_rated(spark, tables.films(spark, data_dir), ratings, folder)
     if published is None:
         return spark.createDataFrame([], schemas.TOP_RATED)
