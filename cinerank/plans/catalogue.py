@@ -117,3 +117,22 @@ def newest(films: DataFrame, params: SearchParams) -> DataFrame:
     cands = explode_and_filter(rows, params, "movie_id", "title", "year")
     ranked = top_n_per_group(cands, ["genre"], by_year(), params.limit)
     return ranked.select("genre", "rank", "movie_id", "title", "year")
+
+
+# DuckDB statement prefix for checks: normalised films (f), per-film means of
+# counted ratings (r) and rated candidates with a year (c), over tables named
+# films and film_ratings.
+CANDIDATES_DUCKDB = r"""
+WITH f AS (
+  SELECT movie_id,
+         trim(regexp_replace(title, '\s*\([0-9]{4}\)', '', 'g')) AS title,
+         TRY_CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS year,
+         list_distinct(list_filter(string_split(genres, '|'),
+                       lambda x: x <> '' AND x <> '(no genres listed)')) AS toks
+  FROM films),
+r AS (SELECT movie_id, avg(rating) AS avg_rating FROM film_ratings
+      WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0
+      GROUP BY movie_id),
+c AS (SELECT movie_id, title, year, avg_rating, unnest(toks) AS genre
+      FROM f JOIN r USING (movie_id) WHERE year IS NOT NULL)
+"""

@@ -223,3 +223,136 @@ def group_by_genre(films: DataFrame, n: int) -> DataFrame:
 
 def group_by_genre_job(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return group_by_genre(_films(spark, data_dir), n)
+
+
+# DuckDB checks over the table films.
+FILM_YEAR_DUCKDB = r"""
+SELECT movie_id, TRY_CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS year
+FROM films
+"""
+
+YEARLESS_TITLE_DUCKDB = r"""
+SELECT movie_id, trim(regexp_replace(title, '\s*\([0-9]{4}\)', '', 'g')) AS title FROM films
+"""
+
+TITLE_PREFIX_DUCKDB = r"""
+SELECT movie_id,
+       CASE WHEN regexp_matches(title, '(?s)^(.+)\([0-9]{4}\)')
+            THEN trim(regexp_extract(title, '(?s)^(.+)\([0-9]{4}\)', 1)) END AS prefix
+FROM films
+"""
+
+CLEAN_TITLE_DUCKDB = r"""
+SELECT movie_id, lower(trim(regexp_replace(title, '[,\n\r]', '', 'g'))) AS clean FROM films
+"""
+
+MISSING_AS_NULL_DUCKDB = r"""
+SELECT movie_id,
+       TRY_CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS year,
+       CASE WHEN genres IS NULL OR genres = '' OR genres = '(no genres listed)' THEN NULL
+            ELSE genres END AS genres
+FROM films
+"""
+
+SEMICOLON_LINES_DUCKDB = r"""
+SELECT movie_id,
+       concat_ws(';',
+         CAST(movie_id AS VARCHAR),
+         CASE WHEN title IS NULL THEN ''
+              WHEN regexp_matches(title, '[;"\n\r]') THEN '"' || replace(title, '"', '""') || '"'
+              ELSE title END,
+         CASE WHEN genres IS NULL THEN ''
+              WHEN regexp_matches(genres, '[;"\n\r]') THEN '"' || replace(genres, '"', '""') || '"'
+              ELSE genres END) AS line
+FROM films
+"""
+
+GENRE_TOKEN_POSITIONS_DUCKDB = r"""
+SELECT movie_id, CAST(generate_subscripts(s, 1) AS INTEGER) AS pos, unnest(s) AS genre
+FROM (SELECT movie_id, string_split(genres, '|') AS s FROM films WHERE genres IS NOT NULL)
+"""
+
+THETA_POSITIONS_DUCKDB = r"""
+SELECT movie_id, CAST(generate_subscripts(s, 1) AS INTEGER) AS n, unnest(s) AS token
+FROM (SELECT movie_id, string_split(genres, '|') AS s FROM films WHERE genres IS NOT NULL)
+"""
+
+TOKEN_COUNT_DUCKDB = r"""
+SELECT movie_id, CAST(length(genres) - length(replace(genres, '|', '')) + 1 AS INTEGER) AS k
+FROM films
+"""
+
+SECOND_TOKEN_DUCKDB = "SELECT movie_id, split_part(genres, '|', 2) AS token FROM films"
+
+SERIES_TO_LONGEST_PLUS_ONE_DUCKDB = r"""
+SELECT CAST(range AS INTEGER) AS n
+FROM range(1, (SELECT max(length(genres) - length(replace(genres, '|', '')) + 1) + 2
+               FROM films WHERE genres IS NOT NULL))
+"""
+
+_FILM_GENRES_DUCKDB = r"""
+WITH f AS (
+  SELECT movie_id,
+         trim(regexp_replace(title, '\s*\([0-9]{4}\)', '', 'g')) AS title,
+         TRY_CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS year,
+         list_distinct(list_filter(string_split(genres, '|'),
+                       lambda x: x <> '' AND x <> '(no genres listed)')) AS toks,
+         genres AS stored_genres, title AS stored_title
+  FROM films),
+g AS (SELECT movie_id, title, year, toks, unnest(toks) AS genre FROM f)
+"""
+
+HARBOR_TITLES_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT movie_id, title FROM f WHERE title IS NOT NULL AND regexp_matches(title, 'Harbor')
+"""
+
+HARBOR_TITLES_ANY_CASE_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT movie_id, title FROM f WHERE title IS NOT NULL AND regexp_matches(title, '(?i)harbor')
+"""
+
+NINETIES_FILMS_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT movie_id, year FROM f WHERE year BETWEEN 1990 AND 1999
+"""
+
+ACTION_COMEDY_ROWS_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT movie_id, genre FROM g WHERE genre IN ('Action', 'Comedy')
+"""
+
+SCI_FI_FILM_GENRES_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT movie_id, genre FROM g WHERE list_contains(toks, 'Sci-Fi')
+"""
+
+DRAMA_OR_SCI_FI_PATTERN_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT movie_id, genre FROM g WHERE regexp_extract(genre, '(?i)drama|sci-fi', 0) = genre
+"""
+
+COMPLETE_FILMS_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT movie_id, stored_title AS title, stored_genres AS genres
+FROM f WHERE year IS NOT NULL AND len(toks) > 0
+"""
+
+NIGHT_DRAMA_THRILLER_SINCE_1980_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT movie_id, title, year, genre FROM g
+WHERE regexp_matches(title, 'Night') AND year >= 1980 AND genre IN ('Drama', 'Thriller')
+"""
+
+NORMALIZED_FILM_GENRES_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT movie_id, title, year, genre FROM g
+"""
+
+DATED_GENRES_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT CAST(row_number() OVER (ORDER BY genre) AS INTEGER) AS position, genre
+FROM (SELECT DISTINCT genre FROM g WHERE year IS NOT NULL)
+"""
+
+NEWEST_THREE_PER_GENRE_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT genre, title, year FROM g WHERE year IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY genre ORDER BY year DESC, title DESC, movie_id) <= 3
+"""
+
+NEWEST_FIVE_RANKED_DUCKDB = _FILM_GENRES_DUCKDB + """
+SELECT genre, rank, movie_id, title, year FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY genre
+              ORDER BY year DESC, title DESC, movie_id) AS INTEGER) AS rank
+  FROM g WHERE year IS NOT NULL) WHERE rank <= 5
+"""

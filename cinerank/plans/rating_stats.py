@@ -131,3 +131,79 @@ def constraint_violations(films: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def constraint_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraint_violations(tables.films(spark, data_dir), _ratings(spark, data_dir))
+
+
+# DuckDB checks over tables films and film_ratings.
+_COUNTED = "rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0"
+
+FILM_MEANS_DUCKDB = f"""
+SELECT movie_id, avg(rating) AS avg_rating FROM film_ratings WHERE {_COUNTED} GROUP BY movie_id
+"""
+
+FILM_SUMS_AND_VOTES_DUCKDB = f"""
+SELECT movie_id, sum(rating) AS total, count(*) AS votes
+FROM film_ratings WHERE {_COUNTED} GROUP BY movie_id
+"""
+
+FILM_MEANS_TO_THREE_PLACES_DUCKDB = f"""
+SELECT movie_id,
+       ((sum(CAST(rating * 2 AS BIGINT)) * 1000 + count(*)) // (2 * count(*))) / 1000.0 AS avg_rating
+FROM film_ratings WHERE {_COUNTED} GROUP BY movie_id
+"""
+
+RATING_PAIRS_DUCKDB = "SELECT movie_id, rating FROM film_ratings"
+
+RATINGS_WITH_FILMS_DUCKDB = """
+SELECT f.movie_id, f.title, f.genres, r.user_id, r.rating, r.timestamp
+FROM films f JOIN film_ratings r ON f.movie_id = r.movie_id
+"""
+
+FILMS_WITH_MEANS_AND_VOTES_DUCKDB = f"""
+SELECT f.movie_id, f.title, f.genres, r.avg_rating, r.votes
+FROM films f JOIN (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS votes
+                   FROM film_ratings WHERE {_COUNTED} GROUP BY movie_id) r
+  ON f.movie_id = r.movie_id
+"""
+
+FILMS_WITH_MEANS_DUCKDB = f"""
+SELECT f.movie_id, f.title, f.genres, r.avg_rating
+FROM films f JOIN (SELECT movie_id, avg(rating) AS avg_rating
+                   FROM film_ratings WHERE {_COUNTED} GROUP BY movie_id) r
+  ON f.movie_id = r.movie_id
+"""
+
+RATINGS_WITH_FILM_MEAN_DUCKDB = f"""
+SELECT user_id, movie_id, rating, timestamp, avg(rating) OVER (PARTITION BY movie_id) AS avg_rating
+FROM film_ratings WHERE {_COUNTED}
+"""
+
+UNRATED_FILMS_DUCKDB = """
+SELECT movie_id, title, genres FROM films
+WHERE movie_id NOT IN (SELECT movie_id FROM film_ratings)
+"""
+
+GENRE_SUMMARY_DUCKDB = f"""
+WITH g AS (SELECT movie_id, unnest(list_distinct(list_filter(string_split(genres, '|'),
+                  lambda x: x <> '' AND x <> '(no genres listed)'))) AS genre FROM films),
+s AS (SELECT movie_id, sum(rating) AS total, count(*) AS votes
+      FROM film_ratings WHERE {_COUNTED} GROUP BY movie_id)
+SELECT genre, count(*) AS films, count(s.votes) AS rated_films,
+       CAST(coalesce(sum(s.votes), 0) AS BIGINT) AS votes,
+       CASE WHEN coalesce(sum(s.votes), 0) > 0 THEN sum(s.total) / sum(s.votes) END AS avg_rating
+FROM g LEFT JOIN s USING (movie_id) GROUP BY genre
+"""
+
+RULE_VIOLATIONS_DUCKDB = """
+WITH p AS (SELECT user_id, movie_id, count(*) AS n,
+                  count(*) FILTER (WHERE rating IS NULL OR timestamp IS NULL) AS nulls
+           FROM film_ratings GROUP BY user_id, movie_id)
+SELECT 'rating_key' AS rule, CAST(user_id AS VARCHAR) || ':' || CAST(movie_id AS VARCHAR) AS key,
+       n AS rows FROM p WHERE n > 1
+UNION ALL
+SELECT 'rating_not_null', CAST(user_id AS VARCHAR) || ':' || CAST(movie_id AS VARCHAR), nulls
+FROM p WHERE nulls > 0
+UNION ALL SELECT 'title_not_null', CAST(movie_id AS VARCHAR), 1 FROM films WHERE title IS NULL
+UNION ALL SELECT 'genres_not_null', CAST(movie_id AS VARCHAR), 1 FROM films WHERE genres IS NULL
+UNION ALL SELECT 'title_length', CAST(movie_id AS VARCHAR), 1 FROM films WHERE length(title) > 200
+UNION ALL SELECT 'genres_length', CAST(movie_id AS VARCHAR), 1 FROM films WHERE length(genres) > 100
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.params import SearchParams
-from cinerank.plans.catalogue import by_rating, rated_candidates, top_rated
+from cinerank.plans.catalogue import CANDIDATES_DUCKDB, by_rating, rated_candidates, top_rated
 from cinerank.session import ensure_database, job_folder
 from cinerank.sources import tables
 from cinerank.sources.csv_io import write_csv_table
@@ -153,3 +153,61 @@ def top_rated_report_job(spark: SparkSession, data_dir: str,
     return read_csv(spark, f"{folder}/report",
                     schema="position int, genre string, title string, year int, avg_rating double",
                     sep=";", header=True)
+
+
+# DuckDB checks over tables films and film_ratings.
+
+TOP_FIVE_PER_GENRE_DUCKDB = CANDIDATES_DUCKDB + """
+SELECT genre, title, year, avg_rating FROM c
+QUALIFY row_number() OVER (PARTITION BY genre
+        ORDER BY avg_rating DESC, year DESC, title, movie_id) <= 5
+"""
+
+RANK_IN_GENRE_DUCKDB = CANDIDATES_DUCKDB + """
+SELECT genre, movie_id, title, year, avg_rating,
+       CAST(row_number() OVER (PARTITION BY genre
+            ORDER BY avg_rating DESC, year DESC, title, movie_id) AS INTEGER) AS rank
+FROM c
+"""
+
+TOP_TEN_PER_GENRE_DUCKDB = "SELECT genre, rank, movie_id, avg_rating FROM (" + \
+    RANK_IN_GENRE_DUCKDB + ") WHERE rank <= 10"
+
+SORTED_CANDIDATES_DUCKDB = CANDIDATES_DUCKDB + """
+SELECT row_number() OVER (ORDER BY genre, avg_rating DESC, year DESC, title, movie_id) AS position,
+       genre, movie_id, avg_rating, year, title
+FROM c
+"""
+
+DISTINCT_CANDIDATE_ROWS_DUCKDB = CANDIDATES_DUCKDB + """
+SELECT DISTINCT genre, title, year, avg_rating FROM c
+"""
+
+WAR_ACTION_DRAMA_TOP_TWO_DUCKDB = "SELECT CAST(row_number() OVER (ORDER BY " \
+    "list_position(['War', 'Action', 'Drama'], genre), rank) AS INTEGER) AS position, " \
+    "genre, rank, movie_id FROM (" + RANK_IN_GENRE_DUCKDB + \
+    ") WHERE rank <= 2 AND genre IN ('War', 'Action', 'Drama')"
+
+ROUNDED_REPORT_DUCKDB = r"""
+WITH f AS (
+  SELECT movie_id,
+         trim(regexp_replace(title, '\s*\([0-9]{4}\)', '', 'g')) AS title,
+         TRY_CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS year,
+         list_distinct(list_filter(string_split(genres, '|'),
+                       lambda x: x <> '' AND x <> '(no genres listed)')) AS toks
+  FROM films),
+r AS (SELECT movie_id,
+             ((sum(CAST(rating * 2 AS BIGINT)) * 1000 + count(*)) // (2 * count(*))) / 1000.0
+               AS avg_rating
+      FROM film_ratings
+      WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0
+      GROUP BY movie_id),
+c AS (SELECT movie_id, title, year, avg_rating, unnest(toks) AS genre
+      FROM f JOIN r USING (movie_id) WHERE year IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY genre
+              ORDER BY avg_rating DESC, year DESC, title, movie_id) AS rank
+      FROM c WHERE genre IN ('Drama', 'Comedy', 'Action'))
+SELECT CAST(row_number() OVER (ORDER BY list_position(['Drama', 'Comedy', 'Action'], genre), rank)
+            AS INTEGER) AS position, genre, title, year, CAST(avg_rating AS DOUBLE) AS avg_rating
+FROM k WHERE rank <= 3
+"""

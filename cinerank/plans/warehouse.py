@@ -188,3 +188,28 @@ def warehouse_load(spark: SparkSession, film_lines: DataFrame, rating_lines: Dat
 
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_load(spark, tables.film_lines(spark, data_dir), tables.rating_lines(spark, data_dir))
+
+
+# DuckDB check over films and film_ratings: the mart search for 'night', three
+# per genre, on means rounded half up to four places.
+NIGHT_SEARCH_DUCKDB = r"""
+WITH f AS (
+  SELECT movie_id,
+         trim(regexp_replace(title, '\s*\([0-9]{4}\)', '', 'g')) AS title,
+         TRY_CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS year,
+         list_distinct(list_filter(string_split(genres, '|'),
+                       lambda x: x <> '' AND x <> '(no genres listed)')) AS toks
+  FROM films),
+r AS (SELECT movie_id,
+             ((sum(CAST(rating * 2 AS BIGINT)) * 10000 + count(*)) // (2 * count(*))) / 10000.0
+               AS avg_rating
+      FROM film_ratings
+      WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0
+      GROUP BY movie_id),
+m AS (SELECT movie_id, title, year, CAST(avg_rating AS DOUBLE) AS avg_rating, unnest(toks) AS genre
+      FROM f JOIN r USING (movie_id))
+SELECT genre, title, year, avg_rating FROM m
+WHERE regexp_matches(title, '(?i)night')
+QUALIFY row_number() OVER (PARTITION BY genre
+        ORDER BY avg_rating DESC, year DESC NULLS LAST, title, movie_id) <= 3
+"""

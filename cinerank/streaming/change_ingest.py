@@ -44,3 +44,15 @@ def stream_change_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
     ingest_changes(changes, f"{folder}/log", f"{folder}/quarantine", f"{folder}/checkpoint")
     return change_log(spark, f"{folder}/log")
+
+
+# DuckDB check over rating_changes: one row per distinct valid change.
+VALID_CHANGE_LOG_DUCKDB = """
+SELECT DISTINCT change_id, user_id, movie_id,
+       CASE WHEN lower(trim(op)) = 'upsert' THEN rating END AS rating,
+       lower(trim(op)) AS op, changed_at, received_at
+FROM rating_changes
+WHERE lower(trim(op)) = 'delete'
+   OR (lower(trim(op)) = 'upsert' AND rating IS NOT NULL AND NOT isnan(rating)
+       AND rating BETWEEN 0.5 AND 5.0)
+"""

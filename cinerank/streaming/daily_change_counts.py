@@ -46,3 +46,14 @@ def stream_daily_change_counts_job(spark: SparkSession, data_dir: str) -> DataFr
     changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
     count_changes(spark, changes, f"{folder}/counts", f"{folder}/checkpoint")
     return spark.read.schema(COUNTS).parquet(f"{folder}/counts")
+
+
+# DuckDB check over rating_changes.
+DAILY_CHANGE_COUNTS_DUCKDB = """
+WITH d AS (SELECT DISTINCT change_id, op, changed_at, received_at FROM rating_changes)
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day,
+       coalesce(lower(trim(op)), 'unknown') AS op,
+       count(*) AS changes,
+       count(*) FILTER (WHERE received_at - changed_at > INTERVAL 24 HOURS) AS late
+FROM d GROUP BY 1, 2
+"""

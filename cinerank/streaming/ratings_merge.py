@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cinerank import schemas
 from cinerank.operators.merge import PAIR, apply_winners, valid_changes
+from cinerank.plans.changes import MERGED_RATINGS_DUCKDB
 from cinerank.session import run_folder
 from cinerank.sources import tables
 from cinerank.streaming.common import feed, run_available
@@ -81,3 +82,7 @@ def stream_ratings_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
     merge_stream(spark, changes, table, f"{folder}/staging", f"{folder}/checkpoint")
     return stored_ratings(spark, table)
+
+
+# DuckDB check: the final table equals the batch merge of the whole feed.
+STREAMED_RATINGS_DUCKDB = MERGED_RATINGS_DUCKDB

@@ -17,6 +17,7 @@ from cinerank import schemas
 from cinerank.functions import is_counted
 from cinerank.operators.ranking import top_n_per_group
 from cinerank.plans.catalogue import by_rating, normalized_films
+from cinerank.plans.top_rated import TOP_FIVE_PER_GENRE_DUCKDB
 from cinerank.session import run_folder
 from cinerank.sources import tables
 from cinerank.streaming.common import batch_folder, feed, run_available
@@ -83,3 +84,7 @@ def stream_top_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if published is None:
         return spark.createDataFrame([], schemas.TOP_RATED)
     return spark.read.parquet(published)
+
+
+# DuckDB check: after the whole stream the published result is the batch top five.
+STREAMED_TOP_FIVE_DUCKDB = TOP_FIVE_PER_GENRE_DUCKDB
