@@ -24,8 +24,12 @@ def is_counted(rating="rating") -> Column:
 
 
 def exact_sum(rating="rating") -> Column:
-    """Aggregate: exact decimal sum of ratings (no binary rounding on the way)."""
-    return F.sum(_col(rating).cast("decimal(20,6)"))
+    """Aggregate: exact decimal sum of ratings (no binary rounding on the way).
+
+    Star values fit decimal(8,6), so the sum is a decimal(18,6): exact, and
+    small enough for Spark to keep in a long (up to 10^12 stars per film).
+    """
+    return F.sum(_col(rating).cast("decimal(8,6)"))
 
 
 def round_half_up(total: Column, votes: Column, digits: int) -> Column:

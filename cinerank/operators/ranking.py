@@ -11,8 +11,8 @@ Two strategies, chosen by how many rows per group are kept:
   partitioned sort on (group, order) spreads even a hot group over many tasks.
   Each task numbers its rows locally; a small table of per-(task, group) row
   counts — at most one row per task boundary and group — gives each span its
-  offset.  No window ever holds a whole group, and the sorted shuffle is
-  computed once and reused by both passes.
+  offset.  No window ever holds a whole group.  The sorted rows are written
+  once to the shared folder, so both passes read identical files.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.session import run_folder
+
 # Largest N for which Spark plans a WindowGroupLimit (its default threshold).
 WINDOW_LIMIT_MAX = 1000
 
@@ -63,10 +65,7 @@ def rank_all(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
     """
     groups = list(group_cols or [])
     sort_keys = _cols(groups) + _cols(order_cols)
-    ordered = df.orderBy(*sort_keys) if sort_keys else df
-    tagged = (ordered
-              .withColumn("_task", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
+    tagged = _sorted_on_storage(df.orderBy(*sort_keys) if sort_keys else df)
     group_names = [g if isinstance(g, str) else None for g in groups]
     if any(g is None for g in group_names):
         raise TypeError("group columns must be given by name")
@@ -88,17 +87,34 @@ def rank_all(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
                     *[f"_g{i}" for i in range(len(group_names))])
 
 
+def _sorted_on_storage(ordered: DataFrame) -> DataFrame:
+    """Write sorted rows to the shared folder and read them back with their place.
+
+    Both passes of the numbering (per-task counts, then ids) must see the same
+    rows in the same order.  Written files fix that once and survive the loss
+    of an executor: file ``part-<i>`` holds the i-th range of the sort, and
+    ``_metadata.row_index`` is a row's position inside its file.
+    """
+    spark = ordered.sparkSession
+    path = run_folder(spark, "sorted")
+    ordered.write.parquet(path)
+    back = spark.read.schema(ordered.schema).parquet(path)
+    return back.select(
+        *[F.col(f"`{c}`") for c in back.columns],
+        F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("long").alias("_task"),
+        F.col("_metadata.row_index").alias("_row"))
+
+
 def dense_ids(df: DataFrame, id_col: str, order_cols: Sequence | None = None,
               start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` with no gap, in ``order_cols`` order.
 
-    Rows equal in every order column are interchangeable.  Without an order the
-    numbering follows a hash layout of all columns, which still gives every row
-    a distinct id from ``start`` to ``start + count - 1``.
+    Rows equal in every order column are interchangeable.  Without an order
+    the rows are numbered as they lie in their partitions, with no sort and no
+    shuffle; every row still gets a distinct id from ``start`` to
+    ``start + count - 1``.
     """
-    if not order_cols:
-        order_cols = [F.xxhash64(*[F.col(c) for c in df.columns])] + [F.col(c) for c in df.columns]
-    numbered = rank_all(df, [], order_cols, id_col, rank_type="long")
+    numbered = rank_all(df, [], order_cols or [], id_col, rank_type="long")
     if start != 1:
         numbered = numbered.withColumn(id_col, F.col(id_col) + F.lit(start - 1))
     return numbered

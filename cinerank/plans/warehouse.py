@@ -63,8 +63,7 @@ def build_mart(films: DataFrame, ratings: DataFrame, digits: int | None = 4) ->
     """The mart with dense mart_id values (means rounded to ``digits``, or exact)."""
     means = rounded_mean_ratings(ratings, digits) if digits is not None else mean_ratings(ratings)
     rows = mart_rows(films, means)
-    numbered = dense_ids(rows, "mart_id", [F.col("movie_id").asc(), F.col("genre").asc()])
-    return numbered.select(*MART_COLUMNS)
+    return dense_ids(rows, "mart_id").select(*MART_COLUMNS)
 
 
 def store_mart(mart: DataFrame, table: str) -> DataFrame:

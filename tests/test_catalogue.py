@@ -142,12 +142,13 @@ def test_dense_ids_are_gapless_and_follow_the_order(spark):
     assert by_id == sorted(by_id)
 
 
-def test_dense_ids_reuse_one_sorted_shuffle(spark):
+def test_dense_ids_number_from_one_materialized_sort(spark):
     df = spark.range(1000).withColumn("k", F.col("id") % 7)
     plan = dense_ids(df, "n", [F.col("k"), F.col("id")])
-    plan.collect()
+    rows = plan.collect()
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert text.count("rangepartitioning") <= 1 or "Reused" in text
+    assert "rangepartitioning" not in text
+    assert sorted(r.n for r in rows) == list(range(1, 1001))
 
 
 def brute_force_search(films, ratings, req):
