@@ -133,6 +133,59 @@ def constraint_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraint_violations(tables.films(spark, data_dir), _ratings(spark, data_dir))
 
 
+def genre_year_trend(films: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(genre, year, films, rated_films, votes, avg_rating) per genre and release year.
+
+    Films need a year; ratings are reduced to (film, sum, count) before they
+    meet the film-and-genre rows, and avg_rating is the rating-weighted mean
+    (null when the genre has no counted rating that year).
+    """
+    from cinerank.functions import release_year
+
+    stats = (rel.counted_ratings(ratings).groupBy("movie_id")
+             .agg(F.sum("rating").alias("_total"), F.count(F.lit(1)).alias("_votes")))
+    rows = films.select("movie_id", release_year("title").alias("year"),
+                        F.explode(usable_genres("genres")).alias("genre")).filter(F.col("year").isNotNull())
+    joined = rows.join(stats, "movie_id", "left")
+    out = joined.groupBy("genre", "year").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.count("_votes").alias("rated_films"),
+        F.coalesce(F.sum("_votes"), F.lit(0)).cast("long").alias("votes"),
+        F.sum("_total").alias("_total"))
+    return out.select("genre", "year", "films", "rated_films", "votes",
+                      F.when(F.col("votes") > 0, F.col("_total") / F.col("votes")).alias("avg_rating"))
+
+
+def genre_year_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue trend: films, ratings and mean rating per genre and release year."""
+    return genre_year_trend(tables.films(spark, data_dir), _ratings(spark, data_dir))
+
+
+def rater_activity(ratings: DataFrame) -> DataFrame:
+    """(user_id, ratings, films, avg_rating, share) per user with counted ratings.
+
+    ratings counts every counted row, films the distinct films among them,
+    share the user's part of all counted ratings.  Per-(user, film) partial
+    counts keep a very active user's rows from meeting in one task before the
+    final per-user sum.
+    """
+    counted = rel.counted_ratings(ratings)
+    total = counted.count()
+    per_pair = counted.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+    per_user = per_pair.groupBy("user_id").agg(
+        F.sum("_n").cast("long").alias("ratings"), F.count(F.lit(1)).alias("films"),
+        F.sum("_sum").alias("_sum"))
+    return per_user.select("user_id", "ratings", "films",
+                           (F.col("_sum") / F.col("ratings")).alias("avg_rating"),
+                           (F.col("ratings") / F.lit(float(max(total, 1)))).alias("share"))
+
+
+def rater_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How active each rater is, to size skew handling and spot bulk raters."""
+    return rater_activity(_ratings(spark, data_dir))
+
+
 # DuckDB checks over tables films and film_ratings.
 _COUNTED = "rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0"
 
@@ -207,3 +260,22 @@ UNION ALL SELECT 'genres_not_null', CAST(movie_id AS VARCHAR), 1 FROM films WHER
 UNION ALL SELECT 'title_length', CAST(movie_id AS VARCHAR), 1 FROM films WHERE length(title) > 200
 UNION ALL SELECT 'genres_length', CAST(movie_id AS VARCHAR), 1 FROM films WHERE length(genres) > 100
 """
+
+GENRE_YEAR_TREND_DUCKDB = f"""
+WITH g AS (SELECT movie_id,
+                  TRY_CAST(NULLIF(regexp_extract(title, '\\(([0-9]{{4}})\\)', 1), '') AS INTEGER) AS year,
+                  unnest(list_distinct(list_filter(string_split(genres, '|'),
+                         lambda x: x <> '' AND x <> '(no genres listed)'))) AS genre FROM films),
+s AS (SELECT movie_id, sum(rating) AS total, count(*) AS votes
+      FROM film_ratings WHERE {_COUNTED} GROUP BY movie_id)
+SELECT genre, year, count(*) AS films, count(s.votes) AS rated_films,
+       CAST(coalesce(sum(s.votes), 0) AS BIGINT) AS votes,
+       CASE WHEN coalesce(sum(s.votes), 0) > 0 THEN sum(s.total) / sum(s.votes) END AS avg_rating
+FROM g LEFT JOIN s USING (movie_id) WHERE year IS NOT NULL GROUP BY genre, year
+"""
+
+RATER_ACTIVITY_DUCKDB = f"""
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS films, avg(rating) AS avg_rating,
+       count(*) / (SELECT count(*) FROM film_ratings WHERE {_COUNTED}) AS share
+FROM film_ratings WHERE {_COUNTED} GROUP BY user_id
+"""

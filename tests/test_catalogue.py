@@ -220,3 +220,13 @@ def test_batch_search_matches_one_by_one(spark, films, ratings):
     assert got == sorted(expected)
     rejected = {r.request_id: r.reason for r in rejected_requests(searches).collect()}
     assert rejected == {4: "invalid_pattern", 5: "negative_n", 6: "unknown_mode"}
+
+
+def test_sql_search_binds_pattern_text(spark, sf001):
+    from cinerank.plans.top_rated_sql import top_rated_sql
+
+    # A quote and a backslash in the pattern are regex text, never SQL.
+    rows = top_rated_sql(spark, sf001, SearchParams(regexp="Harbor' OR '1'='1", n=5)).collect()
+    assert rows == []
+    rows = top_rated_sql(spark, sf001, SearchParams(regexp="Harbor", year_from=1950, n=5)).collect()
+    assert rows and all("Harbor" in r.title and r.year >= 1950 for r in rows)
