@@ -14,6 +14,26 @@ from pyspark.sql import functions as F
 from cinerank.functions import exact_sum, genre_tokens, is_counted, round_half_up
 
 
+# Largest key set that prefilter_by_keys broadcasts (8 bytes a key: ~16 MB).
+BROADCAST_KEYS_MAX = 2_000_000
+
+
+def prefilter_by_keys(df: DataFrame, keys: DataFrame, key: str,
+                      max_keys: int = BROADCAST_KEYS_MAX) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``keys``, when that is cheap to know.
+
+    The distinct keys are counted first; up to ``max_keys`` of them are
+    broadcast and ``df`` is cut with a map-side semi join (no shuffle of
+    ``df``).  A larger key set is not worth a shuffle of ``df`` by key (a hot
+    key would land in one task), so ``df`` is returned whole and the caller's
+    own join does the restriction after aggregation.
+    """
+    distinct = keys.select(key).distinct()
+    if distinct.count() <= max_keys:
+        return df.join(F.broadcast(distinct), key, "left_semi")
+    return df
+
+
 def counted_ratings(ratings: DataFrame) -> DataFrame:
     """Rating rows whose value counts (non-null, finite, 0.5 to 5.0)."""
     return ratings.filter(is_counted("rating"))

@@ -16,7 +16,7 @@ from cinerank.functions import release_year, strip_year, usable_genres
 from cinerank.operators.filters import (genre_in, genre_mentioned, genre_overlap, genre_regex,
                                         title_matches, year_within)
 from cinerank.operators.ranking import top_n_per_group
-from cinerank.operators.relational import mean_ratings, rounded_mean_ratings
+from cinerank.operators.relational import mean_ratings, prefilter_by_keys, rounded_mean_ratings
 from cinerank.params import SearchParams
 
 
@@ -96,8 +96,9 @@ def rated_candidates(films: DataFrame, ratings: DataFrame, params: SearchParams)
     rows = search_rows(films, params)
     if film_level_filter(params):
         # A selective search needs the means of few films: cut the ratings to
-        # those films before aggregating (a semi join Spark can broadcast).
-        ratings = ratings.join(rows.select("movie_id"), "movie_id", "left_semi")
+        # those films before aggregating, when the film set is small enough to
+        # broadcast.
+        ratings = prefilter_by_keys(ratings, rows, "movie_id")
     means = (rounded_mean_ratings(ratings, params.round_to) if params.round_to is not None
              else mean_ratings(ratings))
     joined = rows.join(means, "movie_id", "inner")

@@ -91,3 +91,14 @@ def ensure_database(spark: SparkSession, name: str = DATABASE) -> str:
         location = f"{warehouse}/{name}-{os.getpid()}-{uuid.uuid4().hex[:8]}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+def materialize(df, job: str):
+    """Write ``df`` once under the shared root and return it read back.
+
+    Cuts lineage for results that several later steps read, so they are not
+    recomputed per step, and survives the loss of an executor.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
