@@ -63,7 +63,9 @@ def build_mart(films: DataFrame, ratings: DataFrame, digits: int | None = 4) ->
     """The mart with dense mart_id values (means rounded to ``digits``, or exact)."""
     means = rounded_mean_ratings(ratings, digits) if digits is not None else mean_ratings(ratings)
     rows = mart_rows(films, means)
-    return dense_ids(rows, "mart_id").select(*MART_COLUMNS)
+    # Ids follow (movie_id, genre), so a rerun over the same input gives the same table.
+    ordered = [F.col("movie_id").asc(), F.col("genre").asc_nulls_first()]
+    return dense_ids(rows, "mart_id", ordered).select(*MART_COLUMNS)
 
 
 def store_mart(mart: DataFrame, table: str) -> DataFrame:

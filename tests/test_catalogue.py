@@ -230,3 +230,18 @@ def test_sql_search_binds_pattern_text(spark, sf001):
     assert rows == []
     rows = top_rated_sql(spark, sf001, SearchParams(regexp="Harbor", year_from=1950, n=5)).collect()
     assert rows and all("Harbor" in r.title and r.year >= 1950 for r in rows)
+
+
+def test_warehouse_load_reruns_to_identical_tables(spark, sf001):
+    from cinerank.plans.warehouse import warehouse_load
+    from cinerank.sources import tables
+
+    films, ratings = tables.film_lines(spark, sf001), tables.rating_lines(spark, sf001)
+    first = sorted(tuple(r) for r in warehouse_load(spark, films, ratings).collect())
+    landing = sorted(tuple(r) for r in spark.table("cinerank.lnd_movie").collect())
+    second = sorted(tuple(r) for r in warehouse_load(spark, films, ratings).collect())
+    assert first == second
+    assert landing == sorted(tuple(r) for r in spark.table("cinerank.lnd_movie").collect())
+    assert sorted(r[0] for r in first) == list(range(1, len(first) + 1))
+    hits = spark.sql("SELECT * FROM search_mart('night', NULL, NULL, 'drama', 2)").collect()
+    assert all(r.genre.lower() == "drama" and "night" in r.title.lower() for r in hits)
