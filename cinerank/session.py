@@ -48,16 +48,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide working folder of this session.
 
     Reads ``spark.checkpoint.dir``; when it is unset, uses
-    ``<warehouse>/_cinerank_work`` and registers it as the checkpoint folder
-    so that ``DataFrame.checkpoint`` works as well.
+    ``<warehouse>/_cinerank_work``.  The folder is also registered as the
+    context's checkpoint folder when none is, so ``DataFrame.checkpoint``
+    works as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_cinerank_work"
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cinerank_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
