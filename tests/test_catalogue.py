@@ -245,3 +245,17 @@ def test_warehouse_load_reruns_to_identical_tables(spark, sf001):
     assert sorted(r[0] for r in first) == list(range(1, len(first) + 1))
     hits = spark.sql("SELECT * FROM search_mart('night', NULL, NULL, 'drama', 2)").collect()
     assert all(r.genre.lower() == "drama" and "night" in r.title.lower() for r in hits)
+
+
+def test_csv_tables_keep_null_and_empty_apart(spark, scratch):
+    from cinerank.session import ensure_database
+    from cinerank.sources.csv_io import create_table_as, write_csv_table
+
+    # Made-up rows: empty strings, nulls, separators, quotes and edge spaces.
+    rows = [(1, "", None), (2, None, ""), (3, ' a, "b"; ', "x|y")]
+    df = spark.createDataFrame(rows, "id bigint, a string, b string")
+    db = ensure_database(spark)
+    managed = create_table_as(spark, f"{db}.roundtrip_managed", df, fmt="csv")
+    external = write_csv_table(df, f"{scratch}/csv", f"{db}.roundtrip_external", sep=";")
+    for table in (managed, external):
+        assert sorted(tuple(r) for r in table.collect()) == rows
