@@ -32,10 +32,6 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in (cols or [])]
 
 
-def _names(cols) -> list[str]:
-    return [c if isinstance(c, str) else c._jc.toString() for c in (cols or [])]
-
-
 def top_n_per_group(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
                     n: int | None, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..n within each group by a total order; all rows when n is None.

@@ -200,7 +200,8 @@ FROM film_ratings WHERE {_COUNTED} GROUP BY movie_id
 
 FILM_MEANS_TO_THREE_PLACES_DUCKDB = f"""
 SELECT movie_id,
-       ((sum(CAST(rating * 2 AS BIGINT)) * 1000 + count(*)) // (2 * count(*))) / 1000.0 AS avg_rating
+       CAST(((sum(CAST(rating * 2 AS BIGINT)) * 1000 + count(*)) // (2 * count(*))) AS DOUBLE) / 1000.0
+         AS avg_rating
 FROM film_ratings WHERE {_COUNTED} GROUP BY movie_id
 """
 

@@ -11,7 +11,6 @@ quarantine with the reason.  No watermark drops anything: lateness of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinerank import schemas
 from cinerank.operators.merge import invalid_changes, valid_changes
@@ -50,7 +49,8 @@ def stream_change_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 VALID_CHANGE_LOG_DUCKDB = """
 SELECT DISTINCT change_id, user_id, movie_id,
        CASE WHEN lower(trim(op)) = 'upsert' THEN rating END AS rating,
-       lower(trim(op)) AS op, changed_at, received_at
+       lower(trim(op)) AS op, timezone('UTC', changed_at) AS changed_at,
+       timezone('UTC', received_at) AS received_at
 FROM rating_changes
 WHERE lower(trim(op)) = 'delete'
    OR (lower(trim(op)) = 'upsert' AND rating IS NOT NULL AND NOT isnan(rating)

@@ -22,9 +22,6 @@ from cinerank.session import run_folder
 from cinerank.sources import tables
 from cinerank.streaming.common import batch_folder, feed, run_available
 
-TOTALS = "movie_id bigint, total double, votes bigint"
-
-
 def top_from_totals(films: DataFrame, totals: DataFrame, n: int = 5) -> DataFrame:
     """(genre, title, year, avg_rating) from per-film totals."""
     means = totals.filter(F.col("votes") > 0).select(
