@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions import usable_genres
@@ -186,6 +186,34 @@ def rater_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rater_activity(_ratings(spark, data_dir))
 
 
+def rating_distribution(films: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(genre, rating, votes, share): counted ratings per star value.
+
+    One row per star value over all ratings (genre null), and per genre of the
+    rated films.  Ratings are first counted per (film, star value), so the
+    genre step joins one small row per film and value; share is the value's
+    part of its genre's (or all) counted ratings.
+    """
+    per_film = (rel.counted_ratings(ratings).groupBy("movie_id", "rating")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    overall = per_film.groupBy("rating").agg(F.sum("_n").cast("long").alias("votes")).select(
+        F.lit(None).cast("string").alias("genre"), "rating", "votes")
+    genres = films.select("movie_id", F.explode(usable_genres("genres")).alias("genre"))
+    by_genre = (per_film.join(genres, "movie_id", "inner").groupBy("genre", "rating")
+                .agg(F.sum("_n").cast("long").alias("votes")))
+    both = overall.unionByName(by_genre.select("genre", "rating", "votes"))
+    # One row per (genre, star value): each window partition holds only as
+    # many rows as there are distinct star values.
+    per_genre = Window.partitionBy("genre")
+    return both.select("genre", "rating", "votes",
+                       (F.col("votes") / F.sum("votes").over(per_genre)).alias("share"))
+
+
+def rating_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How ratings spread over the star scale, overall and per genre."""
+    return rating_distribution(tables.films(spark, data_dir), _ratings(spark, data_dir))
+
+
 # DuckDB checks over tables films and film_ratings.
 _COUNTED = "rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0"
 
@@ -280,3 +308,13 @@ SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS films, avg(rati
        count(*) / (SELECT count(*) FROM film_ratings WHERE {_COUNTED}) AS share
 FROM film_ratings WHERE {_COUNTED} GROUP BY user_id
 """
+
+RATING_DISTRIBUTION_DUCKDB = f"""
+WITH c AS (SELECT movie_id, rating FROM film_ratings WHERE {_COUNTED}),
+g AS (SELECT movie_id, unnest(list_distinct(list_filter(string_split(genres, '|'),
+             lambda x: x <> '' AND x <> '(no genres listed)'))) AS genre FROM films),
+d AS (SELECT CAST(NULL AS VARCHAR) AS genre, rating, count(*) AS votes FROM c GROUP BY rating
+      UNION ALL
+      SELECT g.genre, c.rating, count(*) FROM c JOIN g USING (movie_id) GROUP BY g.genre, c.rating)
+SELECT genre, rating, votes, votes / sum(votes) OVER (PARTITION BY genre) AS share FROM d
+"""
