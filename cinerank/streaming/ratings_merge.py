@@ -7,9 +7,9 @@ winner, so a change that arrives after a newer one for the same pair can
 never override it.  ``foreachBatch`` then applies those winners to the stored
 table.
 
-The stored table is partitioned by a hash bucket of the pair; a batch
-rewrites only the buckets its pairs fall in (staged first, then swapped in
-with dynamic partition overwrite).  Applying a winner twice gives the same
+The stored table is partitioned by a hash bucket of the pair, with about five
+million rows a bucket; a batch rewrites only the buckets its pairs fall in
+(staged first, then swapped in with dynamic partition overwrite).  Applying a winner twice gives the same
 rows, so a replayed batch after a restart leaves the table unchanged.
 """
 
@@ -25,20 +25,34 @@ from cinerank.session import run_folder
 from cinerank.sources import tables
 from cinerank.streaming.common import feed, run_available
 
-BUCKETS = 16
+# Rows per pair bucket the stored table aims at; the bucket count follows the
+# starting table's size, so one bucket stays a modest rewrite at any scale.
+ROWS_PER_BUCKET = 5_000_000
+MIN_BUCKETS = 16
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "timestamp"]
 MARKER_TYPES = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "double"),
                 ("timestamp", "string")]
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in PAIR]), F.lit(BUCKETS)).cast("int")
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in PAIR]), F.lit(buckets)).cast("int")
 
 
-def store_ratings(ratings: DataFrame, path: str) -> None:
-    """Write the starting ratings table, bucketed by pair."""
-    (ratings.select(*RATING_COLUMNS).withColumn("bucket", _bucket()).repartition("bucket")
+def bucket_count(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows (at least MIN_BUCKETS)."""
+    return max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+
+
+def store_ratings(ratings: DataFrame, path: str) -> int:
+    """Write the starting ratings table, bucketed by pair; returns the bucket count.
+
+    Each bucket is written by one task, so a bucket holds about
+    ROWS_PER_BUCKET rows at most.
+    """
+    buckets = bucket_count(ratings.count())
+    (ratings.select(*RATING_COLUMNS).withColumn("bucket", _bucket(buckets)).repartition("bucket")
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    return buckets
 
 
 def stored_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -47,22 +61,25 @@ def stored_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_stream(spark: SparkSession, changes: DataFrame, table_path: str, staging: str,
-                 checkpoint: str) -> None:
-    """Apply every available change to the table at ``table_path``."""
+                 checkpoint: str, buckets: int) -> None:
+    """Apply every available change to the table at ``table_path``.
+
+    ``buckets`` is the bucket count the table was stored with.
+    """
     winners = (valid_changes(changes).groupBy(*PAIR).agg(
         F.max_by(F.struct("op", "rating", "changed_at", "change_id"),
                  F.struct("changed_at", "change_id")).alias("_w"))
         .select(*PAIR, "_w.op", "_w.rating", "_w.changed_at", "_w.change_id"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", _bucket()).persist()
-        buckets = batch.select("bucket").distinct()
+        batch = batch.withColumn("bucket", _bucket(buckets)).persist()
+        touched = batch.select("bucket").distinct()
         current = (spark.read.parquet(table_path).filter(F.col("user_id").isNotNull())
-                   .join(buckets, "bucket", "left_semi"))
-        merged = apply_winners(current.select(*RATING_COLUMNS), batch).withColumn("bucket", _bucket())
+                   .join(touched, "bucket", "left_semi"))
+        merged = apply_winners(current.select(*RATING_COLUMNS), batch).withColumn("bucket", _bucket(buckets))
         # A bucket left without rows keeps one marker row (null ids), so that
         # the partition overwrite still replaces its old rows.
-        markers = buckets.join(merged.select("bucket").distinct(), "bucket", "left_anti").select(
+        markers = touched.join(merged.select("bucket").distinct(), "bucket", "left_anti").select(
             *[F.lit(None).cast(t).alias(c) for c, t in MARKER_TYPES], "bucket")
         merged = merged.unionByName(markers)
         stage = f"{staging}/batch={batch_id}"
@@ -78,9 +95,9 @@ def stream_ratings_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from film_ratings, stream the change feed into it, return the final table."""
     folder = run_folder(spark, "stream_ratings_merge")
     table = f"{folder}/ratings"
-    store_ratings(tables.film_ratings(spark, data_dir), table)
+    buckets = store_ratings(tables.film_ratings(spark, data_dir), table)
     changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
-    merge_stream(spark, changes, table, f"{folder}/staging", f"{folder}/checkpoint")
+    merge_stream(spark, changes, table, f"{folder}/staging", f"{folder}/checkpoint", buckets)
     return stored_ratings(spark, table)
 
 
