@@ -65,9 +65,21 @@ def upsert_rows(winners: DataFrame) -> DataFrame:
         F.unix_seconds("changed_at").cast("string").alias("timestamp"))
 
 
-def apply_winners(ratings: DataFrame, winners: DataFrame) -> DataFrame:
-    """Ratings with every touched pair replaced by its winning upsert (or removed)."""
+# Largest set of touched pairs broadcast to the anti join (16 bytes a pair).
+BROADCAST_PAIRS_MAX = 2_000_000
+
+
+def apply_winners(ratings: DataFrame, winners: DataFrame,
+                  broadcast_max: int = BROADCAST_PAIRS_MAX) -> DataFrame:
+    """Ratings with every touched pair replaced by its winning upsert (or removed).
+
+    The touched pairs are counted first; a set of at most ``broadcast_max``
+    pairs is broadcast, so the ratings are filtered map-side without a
+    shuffle.  A larger set goes through a shuffled anti join on the pair.
+    """
     touched = winners.select(*PAIR)
+    if touched.count() <= broadcast_max:
+        touched = F.broadcast(touched)
     kept = ratings.select("user_id", "movie_id", "rating", "timestamp").join(touched, PAIR, "left_anti")
     return kept.unionByName(upsert_rows(winners))
 
