@@ -65,21 +65,21 @@ def rank_all(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
     group_names = [g if isinstance(g, str) else None for g in groups]
     if any(g is None for g in group_names):
         raise TypeError("group columns must be given by name")
-    spans = (tagged.groupBy("_task", *group_names)
-             .agg(F.count(F.lit(1)).alias("_span_rows"), F.min("_row").alias("_span_first")))
-    before = Window.partitionBy(*group_names).orderBy("_task").rowsBetween(
+    spans = (tagged.groupBy("_rank_task", *group_names)
+             .agg(F.count(F.lit(1)).alias("_span_rows"), F.min("_rank_row").alias("_span_first")))
+    before = Window.partitionBy(*group_names).orderBy("_rank_task").rowsBetween(
         Window.unboundedPreceding, -1)
     spans = spans.withColumn("_span_before",
                              F.coalesce(F.sum("_span_rows").over(before), F.lit(0)))
     spans = spans.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_names)],
-                         F.col("_task").alias("_span_task"), "_span_first", "_span_before")
-    cond = F.col("_task") == F.col("_span_task")
+                         F.col("_rank_task").alias("_span_task"), "_span_first", "_span_before")
+    cond = F.col("_rank_task") == F.col("_span_task")
     for i, g in enumerate(group_names):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
     joined = tagged.join(spans, cond, "inner")
-    rank = (F.col("_span_before") + (F.col("_row") - F.col("_span_first")) + 1).cast(rank_type)
+    rank = (F.col("_span_before") + (F.col("_rank_row") - F.col("_span_first")) + 1).cast(rank_type)
     out = joined.withColumn(rank_col, rank)
-    return out.drop("_task", "_row", "_span_task", "_span_first", "_span_before",
+    return out.drop("_rank_task", "_rank_row", "_span_task", "_span_first", "_span_before",
                     *[f"_g{i}" for i in range(len(group_names))])
 
 
@@ -97,8 +97,8 @@ def _sorted_on_storage(ordered: DataFrame) -> DataFrame:
     back = spark.read.schema(ordered.schema).parquet(path)
     return back.select(
         *[F.col(f"`{c}`") for c in back.columns],
-        F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("long").alias("_task"),
-        F.col("_metadata.row_index").alias("_row"))
+        F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("long").alias("_rank_task"),
+        F.col("_metadata.row_index").alias("_rank_row"))
 
 
 def dense_ids(df: DataFrame, id_col: str, order_cols: Sequence | None = None,

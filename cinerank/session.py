@@ -22,7 +22,8 @@ def build_session(app_name: str = "cinerank", master: str | None = None,
     """A session with the settings these jobs are written for.
 
     AQE stays on so shuffle partitions coalesce and skewed joins split at run
-    time; the time zone is pinned to UTC because all feed timestamps are UTC.
+    time; the time zone is pinned to UTC because all feed timestamps are UTC;
+    streaming state is kept in RocksDB so it can outgrow executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +36,10 @@ def build_session(app_name: str = "cinerank", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (seen change ids, running totals) lives in RocksDB
+        # on executor disk instead of the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -38,9 +38,10 @@ def parquet_to_csv(spark: SparkSession, src: str, dst: str, index_col: str | Non
             if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) else F.col(f.name)
             for f in df.schema.fields]
     if index_col:
-        located = df.select(*flat, F.col("_metadata.file_path").alias("_file"),
-                            F.col("_metadata.row_index").alias("_row"))
-        numbered = dense_ids(located, index_col, [F.col("_file").asc(), F.col("_row").asc()], start=0)
+        located = df.select(*flat, F.col("_metadata.file_path").alias("_source_file"),
+                            F.col("_metadata.row_index").alias("_source_row"))
+        numbered = dense_ids(located, index_col,
+                             [F.col("_source_file").asc(), F.col("_source_row").asc()], start=0)
         out = numbered.select(index_col, *[f.name for f in df.schema.fields])
     else:
         out = df.select(*flat)

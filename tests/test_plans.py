@@ -89,3 +89,17 @@ def test_ratings_scan_prunes_columns_for_means(spark, sf001):
     plan = executed_plan(mean_ratings(tables.film_ratings(spark, sf001)))
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
     assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,0.5), LessThanOrEqual(rating,5.0)" in plan
+
+
+def test_parquet_to_csv_index_follows_stored_order(spark, sf001, scratch):
+    import duckdb
+
+    from cinerank.sources.convert import parquet_to_csv
+    from cinerank.sources.csv_io import read_csv
+
+    src = tables.table_path(sf001, "films")
+    parquet_to_csv(spark, src, f"{scratch}/csv", index_col="row")
+    back = read_csv(spark, f"{scratch}/csv", schema="row long, movie_id string, title string, genres string")
+    got = [(r.row, r.movie_id) for r in back.collect()]
+    stored = [str(m) for (m,) in duckdb.sql(f"SELECT movie_id FROM '{src}'").fetchall()]
+    assert sorted(got) == list(enumerate(stored))
