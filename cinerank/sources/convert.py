@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.operators.ranking import dense_ids
-from cinerank.sources.csv_io import read_csv, write_csv
+from cinerank.sources.csv_io import read_csv, write_csv, write_csv_one_header
 
 
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, multiline: bool = False,
@@ -28,7 +28,8 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, multiline: bool = Fa
 
 def parquet_to_csv(spark: SparkSession, src: str, dst: str, index_col: str | None = None,
                    sep: str = ",") -> None:
-    """Write a Parquet dataset as headed CSV at ``dst`` (replacing earlier output).
+    """Write a Parquet dataset as CSV at ``dst`` with one header line (replacing
+    earlier output).
 
     Nested columns are written as JSON text.  With ``index_col`` a 0-based row
     index in stored order (file, then row within the file) comes first.
@@ -45,7 +46,7 @@ def parquet_to_csv(spark: SparkSession, src: str, dst: str, index_col: str | Non
         out = numbered.select(index_col, *[f.name for f in df.schema.fields])
     else:
         out = df.select(*flat)
-    write_csv(out, dst, sep=sep, header=True)
+    write_csv_one_header(out, dst, sep=sep)
 
 
 def parquet_schema(spark: SparkSession, path: str) -> DataFrame:

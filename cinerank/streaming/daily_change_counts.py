@@ -24,8 +24,10 @@ def daily_counts(changes: DataFrame) -> DataFrame:
     """The streaming aggregation of (day, op) -> changes, late."""
     op = F.coalesce(F.lower(F.trim("op")), F.lit("unknown"))
     late = (F.unix_micros("received_at") - F.unix_micros("changed_at")) > F.lit(LATE_AFTER_SECONDS * 1_000_000)
+    # The UTC calendar day, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / F.lit(86400)).cast("int"))
     rows = changes.dropDuplicates(["change_id"]).select(
-        F.to_date("changed_at").alias("day"), op.alias("op"), late.alias("_late"))
+        day.alias("day"), op.alias("op"), late.alias("_late"))
     return rows.groupBy("day", "op").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count(F.when(F.col("_late"), 1)).alias("late"))

@@ -94,12 +94,17 @@ def test_ratings_scan_prunes_columns_for_means(spark, sf001):
 def test_parquet_to_csv_index_follows_stored_order(spark, sf001, scratch):
     import duckdb
 
+    import glob
+
     from cinerank.sources.convert import parquet_to_csv
-    from cinerank.sources.csv_io import read_csv
+    from cinerank.sources.csv_io import read_csv_one_header
 
     src = tables.table_path(sf001, "films")
     parquet_to_csv(spark, src, f"{scratch}/csv", index_col="row")
-    back = read_csv(spark, f"{scratch}/csv", schema="row long, movie_id string, title string, genres string")
+    texts = [open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{scratch}/csv/part-*"))]
+    assert texts[0] == "row,movie_id,title,genres\n"
+    assert sum(t.count("row,movie_id,title,genres") for t in texts) == 1
+    back = read_csv_one_header(spark, f"{scratch}/csv", "row long, movie_id string, title string, genres string")
     got = [(r.row, r.movie_id) for r in back.collect()]
     stored = [str(m) for (m,) in duckdb.sql(f"SELECT movie_id FROM '{src}'").fetchall()]
     assert sorted(got) == list(enumerate(stored))
