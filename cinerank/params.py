@@ -8,7 +8,7 @@ predicate when it is given, so Catalyst never evaluates a no-op filter.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 GENRE_MODES = ("exact", "overlap", "regex", "mentioned")
 
@@ -31,6 +31,10 @@ class SearchParams:
                  of ``genres`` joined by ','
     round_to     round means to this many decimals (half away from zero) before
                  ranking
+    keep_yearless   keep films without a release year (they fail any given
+                    year bound and rank after equal means with a year)
+    keep_no_genre   keep films without a real genre, as one row whose genre
+                    is null
     """
 
     regexp: str | None = None
@@ -41,7 +45,8 @@ class SearchParams:
     ignore_case: bool = False
     genre_mode: str = "exact"
     round_to: int | None = None
-    extra: dict = field(default_factory=dict, compare=False)
+    keep_yearless: bool = False
+    keep_no_genre: bool = False
 
     def __post_init__(self):
         if self.n is not None and self.n < 0:

@@ -78,7 +78,7 @@ def genre_level_filter(params: SearchParams):
 def search_rows(films: DataFrame, params: SearchParams, require_year: bool = True) -> DataFrame:
     """Normalised films passing the film-level filters (tokens still unexploded)."""
     rows = normalized_films(films)
-    if require_year:
+    if require_year and not params.keep_yearless:
         rows = rows.filter(F.col("year").isNotNull())
     for cond in film_level_filter(params):
         rows = rows.filter(cond)
@@ -86,7 +86,10 @@ def search_rows(films: DataFrame, params: SearchParams, require_year: bool = Tru
 
 
 def explode_and_filter(rows: DataFrame, params: SearchParams, *keep: str) -> DataFrame:
-    out = rows.select(*keep, F.explode("tokens").alias("genre"))
+    """One row per film and genre; with ``keep_no_genre`` a genreless film
+    keeps one row whose genre is null."""
+    explode = F.explode_outer if params.keep_no_genre else F.explode
+    out = rows.select(*keep, explode("tokens").alias("genre"))
     cond = genre_level_filter(params)
     return out.filter(cond) if cond is not None else out
 

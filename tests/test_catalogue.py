@@ -259,3 +259,17 @@ def test_csv_tables_keep_null_and_empty_apart(spark, scratch):
     external = write_csv_table(df, f"{scratch}/csv", f"{db}.roundtrip_external", sep=";")
     for table in (managed, external):
         assert sorted(tuple(r) for r in table.collect()) == rows
+
+
+def test_keep_options_bring_back_yearless_and_genreless_films(films, ratings):
+    default = {(r.genre, r.movie_id) for r in top_rated(films, ratings, SearchParams()).collect()}
+    kept = top_rated(films, ratings, SearchParams(keep_yearless=True, keep_no_genre=True)).collect()
+    rows = {(r.genre, r.movie_id): r for r in kept}
+    assert default < set(rows)
+    assert rows[("Sci-Fi", 5)].year is None and rows[(None, 7)].year == 2015
+    assert (None, 6) in rows
+    # Means decide first; the yearless film 5 (mean 5.0) leads Sci-Fi.
+    scifi = sorted((r.rank, r.movie_id) for r in kept if r.genre == "Sci-Fi")
+    assert [m for _, m in scifi] == [5, 1]
+    bounded = top_rated(films, ratings, SearchParams(keep_yearless=True, year_from=1900)).collect()
+    assert all(r.year is not None for r in bounded)
