@@ -1,6 +1,6 @@
-"""Raw-line parsing, quarantine and reconciliation against a plain-Python reference.
+"""Raw-line parsing, quarantine and reconciliation against a plain-Python parser.
 
-The reference below reads each delivered line the slow, obvious way (a
+The parser below reads each delivered line the slow, obvious way (a
 character loop), and the Spark jobs must agree with it line for line on the
 given tables and on hand-written odd lines.
 """
@@ -132,19 +132,19 @@ def data_dir(request):
     return f"{data_root()}/{request.param}"
 
 
-def test_film_lines_parse_like_reference(spark, data_dir):
+def test_film_lines_parse_like_python_parser(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/film_lines.parquet")
     expected = [p for r in read(data_dir, "film_lines") for s, p in [film_row(*r)] if s == "ok"]
     assert_same_rows(parse_film_lines(lines).collect(), expected)
 
 
-def test_rating_lines_parse_like_reference(spark, data_dir):
+def test_rating_lines_parse_like_python_parser(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/rating_lines.parquet")
     expected = [p for r in read(data_dir, "rating_lines") for s, p in [rating_row(*r)] if s == "ok"]
     assert_same_rows(parse_rating_lines(lines).collect(), expected)
 
 
-def test_rejects_match_reference_and_every_line_is_accounted_for(spark, data_dir):
+def test_rejects_match_python_parser_and_every_line_is_accounted_for(spark, data_dir):
     films = spark.read.parquet(f"{data_dir}/film_lines.parquet")
     ratings = spark.read.parquet(f"{data_dir}/rating_lines.parquet")
     assert_same_rows(rejected_lines(films, ratings).collect(), expected_rejects(data_dir))
@@ -157,7 +157,7 @@ def test_rejects_match_reference_and_every_line_is_accounted_for(spark, data_dir
         assert row.total == row.skipped + row.accepted + row.rejected
 
 
-def test_top_rated_from_lines_matches_reference(spark, data_dir):
+def test_top_rated_from_lines_matches_python_parser(spark, data_dir):
     films = spark.read.parquet(f"{data_dir}/film_lines.parquet")
     ratings = spark.read.parquet(f"{data_dir}/rating_lines.parquet")
     first = {}
