@@ -26,9 +26,13 @@ RESULT_COLUMNS = ["genre", "title", "year", "avg_rating"]
 
 
 def top_rated_result(films: DataFrame, ratings: DataFrame, params: SearchParams) -> DataFrame:
-    """(genre, title, year, avg_rating) ordered by genre, then rank."""
+    """(genre, title, year, avg_rating).
+
+    No global sort: the per-genre ranking already leaves every genre's rows
+    together and in rank order within each written part file.
+    """
     ranked = top_rated(films, ratings, params)
-    return ranked.orderBy("genre", "rank").select(*RESULT_COLUMNS)
+    return ranked.select(*RESULT_COLUMNS)
 
 
 def publish_top_rated(films: DataFrame, ratings: DataFrame, params: SearchParams,
