@@ -43,3 +43,19 @@ def round_half_up(total: Column, votes: Column, digits: int) -> Column:
     denominator = votes * F.lit(2)
     units = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("long")
     return units.cast("double") / F.lit(float(scale))
+
+
+def rating_time(timestamp="timestamp") -> Column:
+    """When a rating was given, from its delivered text; null when unreadable.
+
+    The text is trimmed; digits are Unix seconds, or milliseconds when the
+    value is 10^11 or more (seconds that large lie past the year 5000);
+    'yyyy-mm-dd hh:mm:ss' is read as UTC.
+    """
+    t = F.trim(_col(timestamp))
+    digits = t.rlike(r"^[0-9]{1,18}\z")
+    value = t.try_cast("long")
+    seconds = F.when(value >= F.lit(10 ** 11), F.floor(value / F.lit(1000))).otherwise(value)
+    text = F.try_to_timestamp(F.concat(t, F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss z"))
+    return (F.when(digits, F.timestamp_seconds(seconds))
+            .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), text))

@@ -214,6 +214,33 @@ def rating_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_distribution(tables.films(spark, data_dir), _ratings(spark, data_dir))
 
 
+def film_rating_velocity(ratings: DataFrame) -> DataFrame:
+    """(movie_id, month, votes, change): counted ratings per film and UTC month.
+
+    month is the first day of the month in which the rating was given (from
+    the delivered timestamp text; unreadable timestamps are left out), and
+    change is the difference to the film's previous month with ratings (null
+    for its first).  Ratings are counted per (film, month) with map-side
+    partial counts, and the per-film window then sees one row per month.
+    """
+    from cinerank.functions import rating_time
+
+    # The UTC day from epoch seconds (independent of the session time zone),
+    # truncated to its month.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(rating_time("timestamp")) / F.lit(86400)).cast("int"))
+    month = F.trunc(day, "month")
+    counted = rel.counted_ratings(ratings).select("movie_id", month.alias("month")).filter(
+        F.col("month").isNotNull())
+    monthly = counted.groupBy("movie_id", "month").agg(F.count(F.lit(1)).alias("votes"))
+    previous = F.lag("votes").over(Window.partitionBy("movie_id").orderBy("month"))
+    return monthly.select("movie_id", "month", "votes", (F.col("votes") - previous).alias("change"))
+
+
+def film_rating_velocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rating counts per film and their change, to spot rising films."""
+    return film_rating_velocity(_ratings(spark, data_dir))
+
+
 # DuckDB checks over tables films and film_ratings.
 _COUNTED = "rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0"
 
@@ -318,3 +345,18 @@ d AS (SELECT CAST(NULL AS VARCHAR) AS genre, rating, count(*) AS votes FROM c GR
       SELECT g.genre, c.rating, count(*) FROM c JOIN g USING (movie_id) GROUP BY g.genre, c.rating)
 SELECT genre, rating, votes, votes / sum(votes) OVER (PARTITION BY genre) AS share FROM d
 """
+
+FILM_RATING_VELOCITY_DUCKDB = f"""
+WITH t AS (SELECT movie_id, trim(timestamp) AS ts FROM film_ratings WHERE {_COUNTED}),
+w AS (SELECT movie_id,
+             CASE WHEN regexp_full_match(ts, '[0-9]{{1,18}}')
+                  THEN to_timestamp(CASE WHEN CAST(ts AS BIGINT) >= 100000000000
+                                         THEN CAST(ts AS BIGINT) // 1000 ELSE CAST(ts AS BIGINT) END)
+                  WHEN regexp_full_match(ts, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  THEN try_strptime(ts || ' +0000', '%Y-%m-%d %H:%M:%S %z') END AS rated_at
+      FROM t),
+m AS (SELECT movie_id, CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month, count(*) AS votes
+      FROM w WHERE rated_at IS NOT NULL GROUP BY 1, 2)
+SELECT movie_id, month, votes, votes - lag(votes) OVER (PARTITION BY movie_id ORDER BY month) AS change
+FROM m
+"""

@@ -100,3 +100,14 @@ def test_decimal_text_is_shortest_form(spark):
     df = spark.createDataFrame([(40000,), (31250,), (31234,), (5,), (None,)], "u long")
     got = [r.t for r in df.select(decimal_text("u", 4).alias("t")).collect()]
     assert got == ["4.0", "3.125", "3.1234", "0.0005", None]
+
+
+def test_rating_time_reads_every_delivered_form(spark):
+    from cinerank.functions import rating_time
+
+    # Made-up timestamp texts in the delivered forms, plus unreadable ones.
+    texts = ["976474583", " 976474583 ", "976474583000", "1700000000123", "2005-04-02 23:59:59",
+             "", None, "abc", "2005-13-40 00:00:00", "4.5"]
+    df = spark.createDataFrame([(t,) for t in texts], "timestamp string")
+    got = [r.s for r in df.select(F.unix_seconds(rating_time("timestamp")).alias("s")).collect()]
+    assert got == [976474583, 976474583, 976474583, 1700000000, 1112486399, None, None, None, None, None]
