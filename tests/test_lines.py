@@ -209,3 +209,34 @@ def test_cast_fields_marks_failed_conversions(spark):
     assert got == {2: (1, 2, 4.5, True), 3: (1, 2, 4.0, False), 4: (1, 2, None, False),
                    5: (None, 2, None, False), 6: (1, 2, None, False)}
     assert not any(isinstance(v, float) and math.isnan(v) for row in got.values() for v in row)
+
+
+def test_newest_from_lines_matches_python_parser(spark, data_dir):
+    import glob
+
+    from cinerank.plans.from_lines import newest_from_lines_job, newest_lines
+
+    first = {}
+    for r in sorted(read(data_dir, "film_lines"), key=lambda r: (r[0], r[1])):
+        s, p = film_row(*r)
+        if s == "ok" and p[2] not in first:
+            first[p[2]] = p
+    cands = {}
+    for mid, (_, _, _, title, genres) in first.items():
+        year = year_of(title)
+        if year is None:
+            continue
+        clean = re.sub(r"\s*\([0-9]{4}\)", "", title).strip()
+        for g in dict.fromkeys(t for t in genres.split("|") if t not in ("", "(no genres listed)")):
+            cands.setdefault(g, []).append((year, clean, mid))
+    expected = []
+    for g, rows in cands.items():
+        rows.sort(key=lambda x: (-x[0], [-ord(c) for c in x[1]] + [1], x[2]))
+        expected += [(g, title, year) for year, title, _ in rows[:3]]
+    films = spark.read.parquet(f"{data_dir}/film_lines.parquet")
+    assert_same_rows(newest_lines(films).collect(), expected)
+    assert_same_rows(newest_from_lines_job(spark, data_dir).collect(), expected)
+    from cinerank.session import job_folder
+    texts = [open(f, encoding="utf-8").read() for f in sorted(glob.glob(
+        job_folder(spark, "exports").replace("file:", "") + "/newest_from_lines/part-*"))]
+    assert "".join(texts).startswith("genre;title;year\n")
