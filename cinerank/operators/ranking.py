@@ -88,16 +88,22 @@ def _sorted_on_storage(ordered: DataFrame) -> DataFrame:
 
     Both passes of the numbering (per-task counts, then ids) must see the same
     rows in the same order.  Written files fix that once and survive the loss
-    of an executor: file ``part-<i>`` holds the i-th range of the sort, and
+    of an executor: the files of task i hold the i-th range of the sort, and
     ``_metadata.row_index`` is a row's position inside its file.
     """
     spark = ordered.sparkSession
     path = run_folder(spark, "sorted")
     ordered.write.parquet(path)
     back = spark.read.schema(ordered.schema).parquet(path)
+    # A task may split its output over several files (part-<task>-...-c000,
+    # -c001, ... when a record limit per file is set); files order by task,
+    # then by that counter.
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-([0-9]+)", 1).cast("long")
+    counter = F.coalesce(F.regexp_extract(name, r"-c([0-9]+)(\.|$)", 1).try_cast("long"), F.lit(0))
     return back.select(
         *[F.col(f"`{c}`") for c in back.columns],
-        F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("long").alias("_rank_task"),
+        (task * F.lit(1_000_000) + counter).alias("_rank_task"),
         F.col("_metadata.row_index").alias("_rank_row"))
 
 

@@ -273,3 +273,23 @@ def test_keep_options_bring_back_yearless_and_genreless_films(films, ratings):
     assert [m for _, m in scifi] == [5, 1]
     bounded = top_rated(films, ratings, SearchParams(keep_yearless=True, year_from=1900)).collect()
     assert all(r.year is not None for r in bounded)
+
+
+def test_dense_ids_when_tasks_write_several_files(spark):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "37")
+    try:
+        df = spark.createDataFrame([(i % 11, i) for i in range(700)], "k int, v int").repartition(3)
+        rows = dense_ids(df, "id", [F.col("k").asc(), F.col("v").asc()]).collect()
+        ranked = rank_all(df, ["k"], [F.col("v").asc()]).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert sorted(r.id for r in rows) == list(range(1, 701))
+    by_id = [(r.k, r.v) for r in sorted(rows, key=lambda r: r.id)]
+    assert by_id == sorted(by_id)
+    per_group = {}
+    for r in ranked:
+        per_group.setdefault(r.k, []).append((r.rank, r.v))
+    for values in per_group.values():
+        values.sort()
+        assert [rk for rk, _ in values] == list(range(1, len(values) + 1))
+        assert [v for _, v in values] == sorted(v for _, v in values)
