@@ -240,3 +240,30 @@ def test_newest_from_lines_matches_python_parser(spark, data_dir):
     texts = [open(f, encoding="utf-8").read() for f in sorted(glob.glob(
         job_folder(spark, "exports").replace("file:", "") + "/newest_from_lines/part-*"))]
     assert "".join(texts).startswith("genre;title;year\n")
+
+
+def test_delivered_files_read_as_numbered_lines(spark, scratch):
+    import os
+
+    from cinerank.sources.lines import read_delivered_lines
+
+    # Made-up delivery files: a BOM, CRLF endings, a lone CR inside a line and
+    # a blank line; the large one spans several read splits.
+    os.makedirs(f"{scratch}/drop")
+    small = "\ufeffmovieId,title,genres\r\n1,A (2001),Drama\r\n\r\n2,\"B, The (1999)\",Comedy\rX\n"
+    big = "userId,movieId,rating,timestamp\n" + "".join(f"{i},{i % 97},4.5,{900000000 + i}\n" for i in range(60000))
+    with open(f"{scratch}/drop/movies.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(small)
+    with open(f"{scratch}/drop/ratings.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(big)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_delivered_lines(spark, f"{scratch}/drop").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = []
+    for name, text in (("movies.csv", small), ("ratings.csv", big)):
+        for no, line in enumerate(text.split("\n")[:-1], start=1):
+            expected.append((name, no, line[1:] if no == 1 and line.startswith("\ufeff") else line))
+    got = [(os.path.basename(r.file_name), r.line_no, r.line) for r in got]
+    assert sorted(got) == sorted(expected)
