@@ -293,3 +293,42 @@ def test_dense_ids_when_tasks_write_several_files(spark):
         values.sort()
         assert [rk for rk, _ in values] == list(range(1, len(values) + 1))
         assert [v for _, v in values] == sorted(v for _, v in values)
+
+
+def test_mart_search_function_matches_python_filter(spark, sf001):
+    import re as pyre
+
+    from cinerank.plans.warehouse import build_mart_job, register_search_function, search_mart
+    from cinerank.session import ensure_database
+
+    mart = build_mart_job(spark, sf001).collect()
+    register_search_function(spark, f"{ensure_database(spark)}.mart")
+    cases = [dict(regexp="night", n=3), dict(year_from=1990, year_to=1999, n=2),
+             dict(genre_pattern="drama|sci-fi"), dict(regexp="HARBOR", year_to=2000, n=0),
+             dict(genre_pattern="com", n=5)]
+    for params in cases:
+        got = search_mart(spark, **params).collect()
+        rows = []
+        for r in mart:
+            if r.genre is None:
+                continue
+            if params.get("regexp") and (r.title is None or not pyre.search(params["regexp"], r.title, pyre.I)):
+                continue
+            if params.get("year_from") and (r.year is None or r.year < params["year_from"]):
+                continue
+            if params.get("year_to") and (r.year is None or r.year > params["year_to"]):
+                continue
+            if params.get("genre_pattern"):
+                m = pyre.search(params["genre_pattern"], r.genre, pyre.I)
+                if not m or m.group(0) != r.genre:
+                    continue
+            rows.append(r)
+        per_genre = {}
+        for r in rows:
+            per_genre.setdefault(r.genre, []).append(r)
+        expected = []
+        for g, items in per_genre.items():
+            items.sort(key=lambda r: (-r.avg_rating, r.year is None, -(r.year or 0), r.title, r.movie_id))
+            n = params.get("n") or len(items)
+            expected += [(g, r.title, r.year, r.avg_rating, r.movie_id, i + 1) for i, r in enumerate(items[:n])]
+        assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr), params
