@@ -54,14 +54,17 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
 
 
 def rank_all(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
-             rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
+             rank_col: str = "rank", rank_type: str = "int", presorted: bool = False) -> DataFrame:
     """1-based row number of every row within its group, without per-group windows.
 
-    With no group columns this is the global position of each row.
+    With no group columns this is the global position of each row.  With
+    ``presorted`` the rows are numbered in the order their partitions hold
+    them.
     """
     groups = list(group_cols or [])
     sort_keys = _cols(groups) + _cols(order_cols)
-    tagged = _sorted_on_storage(df.orderBy(*sort_keys) if sort_keys else df)
+    ordered = df.orderBy(*sort_keys) if sort_keys and not presorted else df
+    tagged = _sorted_on_storage(ordered)
     group_names = [g if isinstance(g, str) else None for g in groups]
     if any(g is None for g in group_names):
         raise TypeError("group columns must be given by name")
@@ -122,6 +125,22 @@ def dense_ids(df: DataFrame, id_col: str, order_cols: Sequence | None = None,
     return numbered
 
 
+def stable_ids(df: DataFrame, id_col: str, key_cols: Sequence[str], start: int = 1) -> DataFrame:
+    """Distinct ids ``start..start+count-1`` that a rerun on the same rows reproduces.
+
+    Rows are hash-partitioned on ``key_cols`` into a fixed number of
+    partitions and sorted inside them, so every row's place is fixed without
+    the sampling pass of a global sort.  Use it when the id order is open and
+    no key value holds many rows (hash placement puts a key in one task).
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartition(parts, *key_cols).sortWithinPartitions(*key_cols)
+    numbered = rank_all(laid_out, [], [], id_col, rank_type="long", presorted=True)
+    if start != 1:
+        numbered = numbered.withColumn(id_col, F.col(id_col) + F.lit(start - 1))
+    return numbered
+
+
 def with_position(df: DataFrame, order_cols: Sequence, position_col: str = "position",
                   position_type: str = "int") -> DataFrame:
     """Global 1-based position of every row in the given total order."""

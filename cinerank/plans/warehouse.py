@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions import release_year, strip_year, usable_genres
 from cinerank.functions.text import decimal_text
-from cinerank.operators.ranking import dense_ids, with_position
+from cinerank.operators.ranking import dense_ids, stable_ids, with_position
 from cinerank.operators.relational import mean_ratings, rounded_mean_ratings
 from cinerank.session import ensure_database
 from cinerank.sources import tables
@@ -63,9 +63,9 @@ def build_mart(films: DataFrame, ratings: DataFrame, digits: int | None = 4) ->
     """The mart with dense mart_id values (means rounded to ``digits``, or exact)."""
     means = rounded_mean_ratings(ratings, digits) if digits is not None else mean_ratings(ratings)
     rows = mart_rows(films, means)
-    # Ids follow (movie_id, genre), so a rerun over the same input gives the same table.
-    ordered = [F.col("movie_id").asc(), F.col("genre").asc_nulls_first()]
-    return dense_ids(rows, "mart_id", ordered).select(*MART_COLUMNS)
+    # Ids follow a fixed layout of (movie_id, genre), so a rerun over the same
+    # input gives the same table.
+    return stable_ids(rows, "mart_id", ["movie_id", "genre"]).select(*MART_COLUMNS)
 
 
 def store_mart(mart: DataFrame, table: str) -> DataFrame:
