@@ -20,9 +20,21 @@ from cinerank.streaming.common import batch_folder, feed, read_batches, run_avai
 CHANGE_LOG = schemas.RATING_CHANGES
 
 
-def ingest_changes(changes: DataFrame, log: str, quarantine: str, checkpoint: str) -> None:
-    """Run the ingest over every available change; returns when caught up."""
-    deduped = changes.dropDuplicates(["change_id"])
+def ingest_changes(changes: DataFrame, log: str, quarantine: str, checkpoint: str,
+                   redelivery_window: str | None = None) -> None:
+    """Run the ingest over every available change; returns when caught up.
+
+    By default every change id ever seen stays in the de-duplication state,
+    so a copy is dropped however late it comes.  With ``redelivery_window``
+    (e.g. ``"7 days"``) the state keeps ids only that long behind the newest
+    ``received_at``: state stays bounded, but a change first received more
+    than the window behind the newest one counts as late and is dropped.
+    """
+    if redelivery_window:
+        deduped = (changes.withWatermark("received_at", redelivery_window)
+                   .dropDuplicatesWithinWatermark(["change_id"]))
+    else:
+        deduped = changes.dropDuplicates(["change_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
