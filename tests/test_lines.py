@@ -267,3 +267,19 @@ def test_delivered_files_read_as_numbered_lines(spark, scratch):
             expected.append((name, no, line[1:] if no == 1 and line.startswith("\ufeff") else line))
     got = [(os.path.basename(r.file_name), r.line_no, r.line) for r in got]
     assert sorted(got) == sorted(expected)
+
+
+def test_cast_fields_match_python_on_tables(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/rating_lines.parquet")
+    expected = []
+    for file_name, line_no, line in read(data_dir, "rating_lines"):
+        text = line[:-1] if line.endswith("\r") else line
+        if line_no == 1 or text.strip() == "":
+            continue
+        f = text.split(",")
+        user = int(f[0]) if is_id(f[0]) else None
+        movie = int(f[1]) if len(f) > 1 and is_id(f[1]) else None
+        rating = float(f[2]) if len(f) > 2 and is_rating(f[2]) else None
+        ok = len(f) == 4 and None not in (user, movie, rating)
+        expected.append((file_name, line_no, user, movie, rating, ok))
+    assert_same_rows(cast_rating_fields(lines).collect(), expected)
