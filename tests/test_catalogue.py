@@ -7,6 +7,8 @@ or genres, unrated films, equal means and ratings that do not count.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -332,3 +334,81 @@ def test_mart_search_function_matches_python_filter(spark, sf001):
             n = params.get("n") or len(items)
             expected += [(g, r.title, r.year, r.avg_rating, r.movie_id, i + 1) for i, r in enumerate(items[:n])]
         assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr), params
+
+
+def test_surrogate_key_follows_the_stated_order(spark, sf001):
+    import math
+
+    import duckdb
+
+    from cinerank.plans.rating_stats import surrogate_key
+    from cinerank.sources import tables
+
+    got = surrogate_key(tables.film_ratings(spark, sf001)).collect()
+    rows = duckdb.sql(f"SELECT user_id, movie_id, rating, timestamp FROM '{sf001}/film_ratings.parquet'").fetchall()
+
+    def key(r):
+        u, m, rating, ts = r
+        rating_key = (0, 0.0) if rating is None else ((2, 0.0) if math.isnan(rating) else (1, rating))
+        return (m, u, (0, "") if ts is None else (1, ts.encode("utf-8")), rating_key)
+
+    expected = sorted(rows, key=key)
+    ordered = [(r.user_id, r.movie_id, r.rating, r.timestamp) for r in sorted(got, key=lambda r: r.id)]
+    assert [r.id for r in sorted(got, key=lambda r: r.id)] == list(range(1, len(rows) + 1))
+    same = lambda a, b: all((x == y) or (isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y))
+                            for x, y in zip(a, b))
+    assert all(same(a, b) for a, b in zip(ordered, expected))
+
+
+def test_landing_ids_follow_file_and_line(spark, sf001):
+    from cinerank.plans.warehouse import landing_films
+    from cinerank.sources import tables
+    from cinerank.sources.lines import parse_film_lines
+
+    lines = tables.film_lines(spark, sf001)
+    landed = sorted(landing_films(lines).collect(), key=lambda r: r.m_id)
+    parsed = sorted(parse_film_lines(lines).collect(), key=lambda r: (r.file_name, r.line_no))
+    assert [r.m_id for r in landed] == list(range(1, len(parsed) + 1))
+    assert [(r.m_movieid, r.m_title, r.m_genres) for r in landed] == [(p.movie_id, p.title, p.genres) for p in parsed]
+
+
+def test_client_lines_print_the_search(spark, sf001):
+    from cinerank.plans.warehouse import mart_search_client_job, search_mart
+
+    lines = sorted(mart_search_client_job(spark, sf001).collect(), key=lambda r: r.line_no)
+    rows = sorted(search_mart(spark, regexp="harbor", n=5).collect(), key=lambda r: (r.genre, r.rank))
+    assert lines[0].line == "genre;title;year;rating"
+    expected = []
+    for r in rows:
+        rating = f"{round(r.avg_rating * 10000) / 10000:.4f}".rstrip("0")
+        rating = rating + "0" if rating.endswith(".") else rating
+        year = "" if r.year is None else str(r.year)
+        expected.append(f"{r.genre.strip()};{(r.title or '').strip()};{year};{rating};")
+    assert [l.line for l in lines[1:]] == expected
+    assert [l.line_no for l in lines] == list(range(1, len(lines) + 1))
+
+
+def test_batch_search_on_saved_searches_matches_one_by_one(spark, sf001):
+    import duckdb
+
+    from cinerank.sources import tables
+
+    films = [tuple(r) for r in duckdb.sql(f"SELECT movie_id, title, genres FROM '{sf001}/films.parquet'").fetchall()]
+    ratings = [tuple(r) for r in duckdb.sql(f"SELECT user_id, movie_id, rating, timestamp FROM '{sf001}/film_ratings.parquet'").fetchall()]
+    searches = tables.film_searches(spark, sf001)
+    got = sorted(tuple(r) for r in batch_search(tables.films(spark, sf001), tables.film_ratings(spark, sf001),
+                                                searches).collect())
+    expected = []
+    for s in searches.collect():
+        mode = (s.genre_mode or "exact").strip().lower()
+        if mode not in ("exact", "overlap") or (s.n is not None and s.n < 0):
+            continue
+        try:
+            re.compile(s.regexp or "")
+        except re.error:
+            continue
+        req = dict(id=s.request_id, regexp=s.regexp, year_from=s.year_from, year_to=s.year_to,
+                   genres=s.genres or None, n=s.n, ignore_case=s.ignore_case, mode=mode)
+        expected += brute_force_search(films, ratings, req)
+    answered = {r[0] for r in expected}
+    assert sorted(r for r in got if r[0] in answered) == sorted(expected)
