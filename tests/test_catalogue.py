@@ -153,6 +153,23 @@ def test_dense_ids_number_from_one_materialized_sort(spark):
     assert sorted(r.n for r in rows) == list(range(1, 1001))
 
 
+def _spans(pattern, token):
+    """The first case-insensitive match of ``pattern`` covers the whole token."""
+    try:
+        m = re.search(pattern, token, re.I)
+    except re.error:
+        return False
+    return m is not None and m.group(0) == token
+
+
+def _mentions(token, text):
+    """The token, read as a case-insensitive pattern, occurs in ``text``."""
+    try:
+        return re.search(token, text, re.I) is not None
+    except re.error:
+        return False
+
+
 def brute_force_search(films, ratings, req):
     """Answer one request the obvious way, in Python."""
     import re as pyre
@@ -184,6 +201,10 @@ def brute_force_search(films, ratings, req):
         for t in toks:
             if genres and req["mode"] == "exact" and t.lower() not in low:
                 continue
+            if genres and req["mode"] == "regex" and not any(_spans(g, t) for g in genres):
+                continue
+            if genres and req["mode"] == "mentioned" and not _mentions(t, ",".join(genres)):
+                continue
             avg = sum(counted[mid]) / len(counted[mid])
             out.append((t, (-avg, -year, clean, mid)))
     ranked = {}
@@ -401,7 +422,7 @@ def test_batch_search_on_saved_searches_matches_one_by_one(spark, sf001):
     expected = []
     for s in searches.collect():
         mode = (s.genre_mode or "exact").strip().lower()
-        if mode not in ("exact", "overlap") or (s.n is not None and s.n < 0):
+        if mode not in ("exact", "overlap", "regex", "mentioned") or (s.n is not None and s.n < 0):
             continue
         try:
             re.compile(s.regexp or "")
