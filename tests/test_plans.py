@@ -108,3 +108,17 @@ def test_parquet_to_csv_index_follows_stored_order(spark, sf001, scratch):
     got = [(r.row, r.movie_id) for r in back.collect()]
     stored = [str(m) for (m,) in duckdb.sql(f"SELECT movie_id FROM '{src}'").fetchall()]
     assert sorted(got) == list(enumerate(stored))
+
+
+def test_dataframe_search_agrees_with_mart_function_under_matching_options(spark, sf001):
+    from cinerank.plans.warehouse import build_mart_job, register_search_function, search_mart
+    from cinerank.session import ensure_database
+
+    build_mart_job(spark, sf001)
+    register_search_function(spark, f"{ensure_database(spark)}.mart")
+    films, ratings = tables.films(spark, sf001), tables.film_ratings(spark, sf001)
+    for pattern, n in (("night", 3), ("the", 2), ("a", 0)):
+        params = SearchParams(regexp=pattern, ignore_case=True, n=n, round_to=4, keep_yearless=True)
+        a = top_rated(films, ratings, params).select("genre", "title", "year", "avg_rating").collect()
+        b = search_mart(spark, regexp=pattern, n=n).select("genre", "title", "year", "avg_rating").collect()
+        assert_same_rows(a, b)
