@@ -111,3 +111,16 @@ def test_rating_time_reads_every_delivered_form(spark):
     df = spark.createDataFrame([(t,) for t in texts], "timestamp string")
     got = [r.s for r in df.select(F.unix_seconds(rating_time("timestamp")).alias("s")).collect()]
     assert got == [976474583, 976474583, 976474583, 1700000000, 1112486399, None, None, None, None, None]
+
+
+def test_mentioned_genres_skip_tokens_that_are_not_patterns(spark):
+    from cinerank.operators.filters import genre_mentioned, genre_regex
+
+    # Made-up genre tokens, two of which are broken patterns.
+    tokens = ["Action", "Comedy", "War", "Sci-(Fi", "[Noir", "Drama", "Docudrama", " Drama"]
+    df = spark.createDataFrame([(t,) for t in tokens], "genre string")
+    mentioned = [r.genre for r in df.filter(genre_mentioned("Action, Comedy;War (x) [y")).collect()]
+    assert mentioned == ["Action", "Comedy", "War"]
+    assert df.filter(genre_mentioned(None)).count() == len(tokens)
+    spanned = [r.genre for r in df.filter(genre_regex("drama|sci-fi")).collect()]
+    assert spanned == ["Drama"]
