@@ -124,3 +124,18 @@ def test_mentioned_genres_skip_tokens_that_are_not_patterns(spark):
     assert df.filter(genre_mentioned(None)).count() == len(tokens)
     spanned = [r.genre for r in df.filter(genre_regex("drama|sci-fi")).collect()]
     assert spanned == ["Drama"]
+
+
+def test_case_insensitive_title_search_is_unicode_aware_and_keeps_escapes(spark):
+    from cinerank.plans.film_columns import filter_title_regex
+
+    # Made-up titles with accented capitals and digit-only text.
+    films = spark.createDataFrame(
+        [(1, "Café Nôtre (2006)"), (2, "CAFÉ SOCIETY (1990)"), (3, "Cafe Plain (1999)"),
+         (4, "123 (2001)"), (5, "abc (2002)"), (6, None)], "movie_id bigint, title string")
+    cafe = sorted(r.movie_id for r in filter_title_regex(films, "café", ignore_case=True).collect())
+    assert cafe == [1, 2]
+    assert sorted(r.movie_id for r in filter_title_regex(films, "Café").collect()) == [1]
+    assert filter_title_regex(films, "café").count() == 0
+    letters = sorted(r.movie_id for r in filter_title_regex(films, r"^\D+$", ignore_case=True).collect())
+    assert letters == [1, 2, 3, 5]
