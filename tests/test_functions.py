@@ -139,3 +139,16 @@ def test_case_insensitive_title_search_is_unicode_aware_and_keeps_escapes(spark)
     assert filter_title_regex(films, "café").count() == 0
     letters = sorted(r.movie_id for r in filter_title_regex(films, r"^\D+$", ignore_case=True).collect())
     assert letters == [1, 2, 3, 5]
+
+
+def test_stated_laws_for_cleaning_and_case_insensitive_search(spark, sf001):
+    from cinerank.plans.film_columns import filter_title_regex
+    from cinerank.sources import tables
+
+    films = tables.films(spark, sf001)
+    once = films.select("movie_id", clean_text("title").alias("c"))
+    twice = once.select("movie_id", clean_text("c").alias("c"))
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+    results = [sorted(r.movie_id for r in filter_title_regex(films, p, ignore_case=True).collect())
+               for p in ("harbor", "HARBOR", "HaRbOr")]
+    assert results[0] == results[1] == results[2] and results[0]
