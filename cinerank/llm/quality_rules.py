@@ -101,6 +101,8 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words("windows").cast("long").alias("n_repeat_words"),
         F.regexp_count("text", F.lit(r"!!(?=[\x20\x09-\x0D]|\z)")).cast("long").alias("n_exclaimed"))
+    # A generator of one row: filters on the outcome are not rewritten into copies of all the above.
+    measured = measured.select("id", F.inline(F.array(F.struct(*measured.columns[1:]))))
     failures = " | ".join(f"if({rule.fails}, {1 << bit}L, 0L)" for bit, rule in enumerate(RULES))
     return measured.withColumn("failures", F.expr(failures)).withColumnRenamed("id", id_col)
 
