@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
 def text_or_empty(column: str) -> Column:
     """The text column, with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder that all executors share."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
