@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows that one step of a Python task holds together with its results.
@@ -29,3 +29,11 @@ def text_or_empty(column: str) -> Column:
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder that all executors share."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
+
+
+def a_task_each(files: DataFrame) -> DataFrame:
+    """Deal out a table of files so that each is read by a task of its own.
+
+    The number is given because Spark would put such small rows into one task.
+    """
+    return files.repartitionByRange(max(files.count(), 1), "file")

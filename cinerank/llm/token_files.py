@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from cinerank.llm.batches import open_folder, slices, text_or_empty
+from cinerank.llm.batches import a_task_each, open_folder, slices, text_or_empty
 from cinerank.llm.id_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from cinerank.session import materialize, run_folder
 
@@ -167,7 +167,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                              pa.array(checks, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
                         start += int(ends[-1])
 
-    return placed.repartition("file").mapInArrow(
+    return a_task_each(placed).mapInArrow(
         run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm.batches import open_folder, slices
+from cinerank.llm.batches import a_task_each, open_folder, slices
 from cinerank.session import materialize, run_folder
 
 #: Equal payloads of at least this many bytes are stored once.
@@ -150,9 +150,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    files = manifest.select("file").repartition(F.col("file"))
-    return files.mapInArrow(run, "page_id bigint, payload_bytes bigint, payload_digest string, "
-                                 "record_type string, refers_to bigint")
+    return a_task_each(manifest.select("file")).mapInArrow(run, (
+        "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"))
 
 
 def warc_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
