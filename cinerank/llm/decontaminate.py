@@ -78,8 +78,11 @@ def common_subsequence(first: tuple[str, ...], second: list[str]) -> int:
     return len(first) - row.bit_count()
 
 
-def confirmed(passage: Passage, words: list[str]) -> float:
+def confirmed(passage: Passage, words: list[str], known: set[str]) -> float:
     """Covered share of the passage if the words repeat it, else 0."""
+    # No order of the words can cover more than the passage's words that are there at all.
+    if sum(map(known.__contains__, passage.words)) < COVERED_WITH_ANSWER * len(passage.words):
+        return 0.0
     covered = common_subsequence(passage.words, words) / len(passage.words)
     answered = (len(passage.answer) >= LEAST_ANSWER_WORDS
                 and common_subsequence(passage.answer, words) == len(passage.answer))
@@ -173,13 +176,16 @@ class Retriever:
             windows = sums[last - base] - sums[first - base]
             windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6)
             cosines = windows @ self.targets
+            seen = -1
             for window, number in np.argwhere(cosines >= LEAST_COSINE).tolist():
                 passage = self.passages[number]
                 if passage.item in found:
                     continue
-                start = int(starts[at + window])
-                around = words[max(0, start - WINDOW_STEP):start + WINDOW_WORDS + WINDOW_STEP]
-                if covered := confirmed(passage, around):
+                if window != seen:
+                    seen, start = window, int(starts[at + window])
+                    around = words[max(0, start - WINDOW_STEP):start + WINDOW_WORDS + WINDOW_STEP]
+                    known = set(around)
+                if covered := confirmed(passage, around, known):
                     found[passage.item] = (float(cosines[window, number]), covered)
         return [(item, *measures) for item, measures in found.items()]
 
