@@ -43,17 +43,6 @@ def fields_pattern(count: int) -> str:
     return "^" + ",".join(f"({FIELD})" for _ in range(count)) + r"\z"
 
 
-def has_fields(text, count: int) -> Column:
-    """True when the text splits into exactly ``count`` quote-aware fields."""
-    return _col(text).rlike(fields_pattern(count))
-
-
-def field(text, count: int, index: int) -> Column:
-    """The ``index``-th (1-based) field of a ``count``-field line, unquoted."""
-    raw = F.regexp_extract(_col(text), fields_pattern(count), index)
-    return unquote(raw)
-
-
 def unquote(raw) -> Column:
     """Remove field quotes; a doubled quote inside quotes becomes one quote."""
     return F.replace(F.regexp_replace(_col(raw), QUOTED_SEGMENT, "$1"), F.lit('""'), F.lit('"'))
@@ -83,6 +72,16 @@ def quote_if_needed(value, sep: str = ";") -> Column:
     return F.when(v.isNull(), F.lit("")).when(v.rlike(special), quoted).otherwise(v)
 
 
+def lossless_field(value, sep: str = ",") -> Column:
+    """Like ``quote_if_needed``, but edge spaces and empty strings are quoted too.
+
+    A reader can then tell null (nothing) from an empty string (``""``).
+    """
+    v = _col(value).cast("string")
+    bare = v.rlike(r"^\s|\s\z|^\z") & ~v.contains(sep) & ~v.rlike('["\n\r]')
+    return F.when(bare, F.concat(F.lit('"'), v, F.lit('"'))).otherwise(quote_if_needed(v, sep))
+
+
 def delimited_line(values: Sequence, sep: str = ";", quote: bool = True) -> Column:
     """Render values as one delimited line; nulls become empty fields."""
     parts = [quote_if_needed(v, sep) if quote else F.coalesce(_col(v).cast("string"), F.lit(""))

@@ -116,18 +116,15 @@ def unrated_films(films: DataFrame, ratings: DataFrame) -> DataFrame:
     return films.select("movie_id", "title", "genres").join(rated, "movie_id", "left_anti")
 
 
-def number_series_sql(films_view: str) -> str:
-    """Recursive SQL for 1 .. (longest genre list + 1) over a registered films view."""
-    return f"""
-        WITH RECURSIVE series(n) AS (
-            SELECT 1
-            UNION ALL
-            SELECT n + 1 FROM series
-            WHERE n < (SELECT max(length(genres) - length(replace(genres, '|', '')) + 1) + 1
-                       FROM {films_view} WHERE genres IS NOT NULL)
-        )
-        SELECT CAST(n AS INT) AS n FROM series
-    """
+# Recursive SQL for the integers 1 to :last.
+NUMBER_SERIES_SQL = """
+    WITH RECURSIVE series(n) AS (
+        SELECT 1
+        UNION ALL
+        SELECT n + 1 FROM series WHERE n < :last
+    )
+    SELECT CAST(n AS INT) AS n FROM series
+"""
 
 
 def longest_genre_list(films: DataFrame) -> int:
@@ -143,15 +140,13 @@ def number_series(films: DataFrame, longest: int | None = None) -> DataFrame:
     level limit is raised to the length it must reach when that is larger.
     """
     spark = films.sparkSession
-    view = "_cinerank_series_films"
-    films.select("genres").createOrReplaceTempView(view)
     if longest is None:
         longest = longest_genre_list(films)
     needed = longest + 2
     current = int(spark.conf.get("spark.sql.cteRecursionLevelLimit", "100"))
     if needed > current:
         spark.conf.set("spark.sql.cteRecursionLevelLimit", str(needed))
-    return spark.sql(number_series_sql(view))
+    return spark.sql(NUMBER_SERIES_SQL, args={"last": longest + 1})
 
 
 # Largest (count, position) table that token_positions broadcasts.

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.functions import delimited_line
+from cinerank.functions import lossless_field
 from cinerank.operators.quality import load_reconciliation, quarantine_summary, rejected_lines
 from cinerank.params import SearchParams
 from cinerank.plans.catalogue import newest, top_rated
 from cinerank.session import ensure_database, job_folder
 from cinerank.sources import tables
-from cinerank.sources.csv_io import read_text_lines, write_text_lines
+from cinerank.sources.csv_io import read_options, read_text_lines, write_text_lines
 from cinerank.sources.lines import (cast_rating_fields, films_from_lines, parse_film_lines,
                                     parse_rating_lines, ratings_from_lines)
 
@@ -85,7 +85,7 @@ def top_rated_from_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_text_lines(lines, path)
     back = read_text_lines(spark, path)
     parsed = back.select(F.from_csv("line", "genre string, title string, year int, avg_rating double",
-                                    {"sep": ";", "quote": '"', "escape": '"'}).alias("r"))
+                                    read_options(";", False)).alias("r"))
     return parsed.select("r.*")
 
 
@@ -99,7 +99,7 @@ def newest_from_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     under one header line.  Returns the written lines parsed back."""
     result = newest_lines(tables.film_lines(spark, data_dir))
     header = spark.createDataFrame([("genre;title;year", 0)], "value string, _part int")
-    body = result.select(delimited_line(["genre", "title", "year"], ";").alias("value"),
+    body = result.select(F.concat_ws(";", *[lossless_field(c, ";") for c in ("genre", "title", "year")]).alias("value"),
                          F.lit(1).alias("_part"), "genre", "year", "title")
     header = header.select("value", "_part", F.lit(None).cast("string").alias("genre"),
                            F.lit(None).cast("int").alias("year"),

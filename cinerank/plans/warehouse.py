@@ -72,7 +72,8 @@ def store_mart(mart: DataFrame, table: str) -> DataFrame:
     """Replace the mart catalog table, partitioned by genre."""
     spark = mart.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    mart.write.format("parquet").partitionBy("genre").saveAsTable(table)
+    # Few files per genre; Spark splits the genres that are too large for one task.
+    mart.hint("rebalance", "genre").write.format("parquet").partitionBy("genre").saveAsTable(table)
     return spark.table(table).select(*MART_COLUMNS)
 
 

@@ -60,9 +60,9 @@ def csv_roundtrip(df: DataFrame, csv_path: str, parquet_path: str,
                   schema: T.StructType) -> DataFrame:
     """Write ``df`` as CSV, convert that CSV to Parquet, and return the Parquet rows.
 
-    The lossless CSV options keep nulls, empty strings, edge spaces, quotes
-    and separators apart, so the result equals the input.
+    Quoting keeps nulls, empty strings, edge spaces, quotes, separators and
+    line breaks apart, so the result equals the input.
     """
     spark = df.sparkSession
     write_csv(df, csv_path, sep=",", header=True)
-    return csv_to_parquet(spark, csv_path, parquet_path, schema=schema)
+    return csv_to_parquet(spark, csv_path, parquet_path, schema=schema, multiline=True)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.session import materialize
 from cinerank.sources.lines import parse_rating_lines
 
 LANDING_COLUMNS = ["file_name", "line_no", "user_id", "movie_id", "rating", "timestamp"]
@@ -33,28 +34,20 @@ def loaded_files(spark: SparkSession, manifest: str) -> DataFrame:
 
 
 def load_new_rating_files(spark: SparkSession, lines: DataFrame, landing: str,
-                          manifest: str, max_files: int | None = None) -> list[str]:
-    """Load the delivered files not yet in the manifest; return their names.
-
-    ``max_files`` caps how many files one run takes (oldest names first); the
-    rest wait for the next run.
-    """
-    pending = (lines.select("file_name").distinct()
-               .join(loaded_files(spark, manifest), "file_name", "left_anti")
-               .orderBy("file_name"))
-    if max_files is not None:
-        pending = pending.limit(max_files)
-    names = [r["file_name"] for r in pending.collect()]
-    if not names:
-        return []
-    batch = lines.filter(F.col("file_name").isin(names))
+                          manifest: str) -> int:
+    """Load the delivered files not yet in the manifest; return how many there were."""
+    pending = materialize(lines.select("file_name").distinct()
+                          .join(loaded_files(spark, manifest), "file_name", "left_anti"), "pending_files")
+    files = pending.count()
+    if not files:
+        return 0
+    batch = lines.join(pending, "file_name", "left_semi")
     rows = parse_rating_lines(batch).select(*LANDING_COLUMNS)
     (rows.withColumn("file_key", F.col("file_name"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_key").parquet(landing))
-    spark.createDataFrame([(n,) for n in names], "file_name string").write.mode(
-        "append").parquet(manifest)
-    return names
+    pending.write.mode("append").parquet(manifest)
+    return files
 
 
 def landing_rows(spark: SparkSession, landing: str) -> DataFrame:

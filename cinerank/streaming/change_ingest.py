@@ -15,26 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank import schemas
 from cinerank.operators.merge import invalid_changes, valid_changes
 from cinerank.session import run_folder
-from cinerank.streaming.common import batch_folder, feed, read_batches, run_available
+from cinerank.streaming.common import batch_folder, feed, read_batches, run_available, table_feed
 
 CHANGE_LOG = schemas.RATING_CHANGES
 
 
-def ingest_changes(changes: DataFrame, log: str, quarantine: str, checkpoint: str,
-                   redelivery_window: str | None = None) -> None:
+def ingest_changes(changes: DataFrame, log: str, quarantine: str, checkpoint: str) -> None:
     """Run the ingest over every available change; returns when caught up.
 
-    By default every change id ever seen stays in the de-duplication state,
-    so a copy is dropped however late it comes.  With ``redelivery_window``
-    (e.g. ``"7 days"``) the state keeps ids only that long behind the newest
-    ``received_at``: state stays bounded, but a change first received more
-    than the window behind the newest one counts as late and is dropped.
+    Every change id ever seen stays in the de-duplication state, so a copy is
+    dropped, and a change kept, however late it comes.
     """
-    if redelivery_window:
-        deduped = (changes.withWatermark("received_at", redelivery_window)
-                   .dropDuplicatesWithinWatermark(["change_id"]))
-    else:
-        deduped = changes.dropDuplicates(["change_id"])
+    deduped = changes.dropDuplicates(["change_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -52,7 +44,7 @@ def change_log(spark: SparkSession, log: str) -> DataFrame:
 def stream_change_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the change feed into a fresh change log and return the log."""
     folder = run_folder(spark, "stream_change_ingest")
-    changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
+    changes = feed(spark, table_feed(data_dir, "rating_changes"), schemas.RATING_CHANGES)
     ingest_changes(changes, f"{folder}/log", f"{folder}/quarantine", f"{folder}/checkpoint")
     return change_log(spark, f"{folder}/log")
 

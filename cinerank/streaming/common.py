@@ -14,16 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def feed(spark: SparkSession, folder: str, schema: StructType, name_glob: str | None = None,
-         max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files in ``folder``.
+def table_feed(data_dir: str, name: str) -> str:
+    """The path of a table as a stream source, be it one file or a folder of part files.
 
-    ``name_glob`` keeps only files (or sub-folders) whose name matches it,
-    e.g. one table's file among several in the same folder.
+    Spark streams a single file only through a pattern, which this path is.
     """
+    return f"{data_dir}/{name}.parque[t]"
+
+
+def feed(spark: SparkSession, folder: str, schema: StructType,
+         max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the Parquet files in ``folder`` (or matching it)."""
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -45,11 +47,14 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever storage the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All batch folders under ``root`` (an empty frame before the first batch)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinerank import schemas
 from cinerank.session import run_folder
-from cinerank.streaming.common import feed, run_available
+from cinerank.streaming.common import feed, run_available, table_feed
 
 COUNTS = "day date, op string, changes bigint, late bigint"
 LATE_AFTER_SECONDS = 24 * 3600
@@ -45,7 +45,7 @@ def count_changes(spark: SparkSession, changes: DataFrame, out: str, checkpoint:
 
 def stream_daily_change_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_daily_change_counts")
-    changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
+    changes = feed(spark, table_feed(data_dir, "rating_changes"), schemas.RATING_CHANGES)
     count_changes(spark, changes, f"{folder}/counts", f"{folder}/checkpoint")
     return spark.read.schema(COUNTS).parquet(f"{folder}/counts")
 

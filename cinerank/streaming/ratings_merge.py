@@ -23,7 +23,7 @@ from cinerank.operators.merge import PAIR, apply_winners, valid_changes
 from cinerank.plans.changes import MERGED_RATINGS_DUCKDB
 from cinerank.session import run_folder
 from cinerank.sources import tables
-from cinerank.streaming.common import feed, run_available
+from cinerank.streaming.common import feed, path_exists, run_available, table_feed
 
 # Rows per pair bucket the stored table aims at; the bucket count follows the
 # starting table's size, so one bucket stays a modest rewrite at any scale.
@@ -72,6 +72,18 @@ def merge_stream(spark: SparkSession, changes: DataFrame, table_path: str, stagi
         .select(*PAIR, "_w.op", "_w.rating", "_w.changed_at", "_w.change_id"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        stage = f"{staging}/batch={batch_id}"
+        # A stop while buckets are swapped in may have removed some of them, so a
+        # replay must not read the table again: the finished stage has all rows.
+        if path_exists(spark, f"{stage}/_SUCCESS"):
+            # The batch is still read through, which brings the state up to date.
+            batch.write.format("noop").mode("append").save()
+        else:
+            stage_batch(batch, stage)
+        (spark.read.parquet(stage).repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
+
+    def stage_batch(batch: DataFrame, stage: str) -> None:
         batch = batch.withColumn("bucket", _bucket(buckets)).persist()
         touched = batch.select("bucket").distinct()
         current = (spark.read.parquet(table_path).filter(F.col("user_id").isNotNull())
@@ -82,10 +94,7 @@ def merge_stream(spark: SparkSession, changes: DataFrame, table_path: str, stagi
         markers = touched.join(merged.select("bucket").distinct(), "bucket", "left_anti").select(
             *[F.lit(None).cast(t).alias(c) for c, t in MARKER_TYPES], "bucket")
         merged = merged.unionByName(markers)
-        stage = f"{staging}/batch={batch_id}"
         merged.write.mode("overwrite").parquet(stage)
-        (spark.read.parquet(stage).repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
         batch.unpersist()
 
     run_available(winners.writeStream.outputMode("update").foreachBatch(apply_batch), checkpoint)
@@ -96,7 +105,7 @@ def stream_ratings_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_ratings_merge")
     table = f"{folder}/ratings"
     buckets = store_ratings(tables.film_ratings(spark, data_dir), table)
-    changes = feed(spark, data_dir, schemas.RATING_CHANGES, "rating_changes.parquet")
+    changes = feed(spark, table_feed(data_dir, "rating_changes"), schemas.RATING_CHANGES)
     merge_stream(spark, changes, table, f"{folder}/staging", f"{folder}/checkpoint", buckets)
     return stored_ratings(spark, table)
 

@@ -20,7 +20,7 @@ from cinerank.plans.catalogue import by_rating, normalized_films
 from cinerank.plans.top_rated import TOP_FIVE_PER_GENRE_DUCKDB
 from cinerank.session import run_folder
 from cinerank.sources import tables
-from cinerank.streaming.common import batch_folder, feed, run_available
+from cinerank.streaming.common import batch_folder, feed, run_available, table_feed
 
 def top_from_totals(films: DataFrame, totals: DataFrame, n: int = 5) -> DataFrame:
     """(genre, title, year, avg_rating) from per-film totals."""
@@ -41,6 +41,7 @@ def keep_top_rated(spark: SparkSession, films: DataFrame, ratings: DataFrame, fo
     latest = {"path": None}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         previous = _latest(spark, totals_root, batch_id)
         updated = batch.select("movie_id", "total", "votes")
         if previous is not None:
@@ -51,6 +52,7 @@ def keep_top_rated(spark: SparkSession, films: DataFrame, ratings: DataFrame, fo
         out = batch_folder(published_root, batch_id)
         top_from_totals(films, spark.read.parquet(target), n).write.mode("overwrite").parquet(out)
         latest["path"] = out
+        batch.unpersist()
 
     run_available(running.writeStream.outputMode("update").foreachBatch(publish),
                   f"{folder}/checkpoint")
@@ -76,7 +78,7 @@ def _latest(spark: SparkSession, root: str, before: int | None) -> str | None:
 def stream_top_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream film_ratings against the films table; return the last published top five."""
     folder = run_folder(spark, "stream_top_rated")
-    ratings = feed(spark, data_dir, schemas.FILM_RATINGS, "film_ratings.parquet")
+    ratings = feed(spark, table_feed(data_dir, "film_ratings"), schemas.FILM_RATINGS)
     published = keep_top_rated(spark, tables.films(spark, data_dir), ratings, folder)
     if published is None:
         return spark.createDataFrame([], schemas.TOP_RATED)
