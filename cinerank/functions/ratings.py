@@ -59,3 +59,16 @@ def rating_time(timestamp="timestamp") -> Column:
     text = F.try_to_timestamp(F.concat(t, F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss z"))
     return (F.when(digits, F.timestamp_seconds(seconds))
             .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), text))
+
+
+def event_time(timestamp="timestamp") -> Column:
+    """The instant of a stored rating, kept to the millisecond; null when unreadable.
+
+    The text is trimmed of spaces; 1 to 10 digits are Unix seconds, 11 to 13
+    digits Unix milliseconds, and 'yyyy-mm-dd hh:mm:ss' is read as UTC.
+    """
+    t = F.trim(_col(timestamp))
+    text = F.try_to_timestamp(F.concat(t, F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss z"))
+    return (F.when(t.rlike(r"^[0-9]{1,10}\z"), F.timestamp_seconds(t.try_cast("long")))
+            .when(t.rlike(r"^[0-9]{11,13}\z"), F.timestamp_millis(t.try_cast("long")))
+            .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), text))

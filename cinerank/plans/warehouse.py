@@ -173,8 +173,8 @@ def landing_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, film_lines: DataFrame, rating_lines: DataFrame) -> DataFrame:
     """Database, landing tables, mart and search function from delivered lines.
 
-    The mart takes one film per id (its first well-formed line) and the exact
-    mean of the film's well-formed ratings.
+    The mart takes one film per id (its first well-formed line) and the mean of
+    the film's well-formed ratings, rounded as in ``build_mart``.
     """
     db = ensure_database(spark)
     landing_load(spark, film_lines, rating_lines)
@@ -183,7 +183,7 @@ def warehouse_load(spark: SparkSession, film_lines: DataFrame, rating_lines: Dat
     films = films.select(F.col("m_movieid").alias("movie_id"), F.col("_first.m_title").alias("title"),
                          F.col("_first.m_genres").alias("genres"))
     ratings = parse_rating_lines(rating_lines).select("movie_id", "rating")
-    mart = store_mart(build_mart(films, ratings, digits=None), f"{db}.mart")
+    mart = store_mart(build_mart(films, ratings), f"{db}.mart")
     register_search_function(spark, f"{db}.mart")
     return mart
 
