@@ -163,9 +163,9 @@ def _spans(pattern, token):
 
 
 def _mentions(token, text):
-    """The token, read as a case-insensitive pattern, occurs in ``text``."""
+    """The token, read as a case-sensitive pattern, occurs in ``text``."""
     try:
-        return re.search(token, text, re.I) is not None
+        return re.search(token, text) is not None
     except re.error:
         return False
 
@@ -179,7 +179,7 @@ def brute_force_search(films, ratings, req):
         if r is not None and r == r and 0.5 <= r <= 5.0:
             counted.setdefault(m, []).append(r)
     out = []
-    genres = [g.strip() for g in (req["genres"] or [])]
+    genres = req["genres"] or []
     for mid, title, glist in films:
         if title is None or mid not in counted:
             continue
@@ -195,11 +195,10 @@ def brute_force_search(films, ratings, req):
         if req["year_to"] and year > req["year_to"]:
             continue
         toks = list(dict.fromkeys(t for t in (glist or "").split("|") if t not in ("", "(no genres listed)")))
-        low = [g.lower() for g in genres]
-        if genres and req["mode"] == "overlap" and not any(t.lower() in low for t in toks):
+        if genres and req["mode"] == "overlap" and not any(t in genres for t in toks):
             continue
         for t in toks:
-            if genres and req["mode"] == "exact" and t.lower() not in low:
+            if genres and req["mode"] == "exact" and t not in genres:
                 continue
             if genres and req["mode"] == "regex" and not any(_spans(g, t) for g in genres):
                 continue
@@ -222,13 +221,15 @@ def test_batch_search_matches_one_by_one(spark, films, ratings):
     # Made-up saved searches, including an invalid pattern, a negative n and an unknown mode.
     reqs = [
         dict(id=1, regexp="Term", year_from=None, year_to=None, genres=None, n=None, ignore_case=True, mode=None),
-        dict(id=2, regexp=None, year_from=1990, year_to=2005, genres=[" action", "COMEDY"], n=2,
+        dict(id=2, regexp=None, year_from=1990, year_to=2005, genres=[" Action", "Comedy"], n=2,
              ignore_case=None, mode="EXACT"),
-        dict(id=3, regexp=None, year_from=0, year_to=0, genres=["sci-fi"], n=0, ignore_case=False, mode="overlap"),
+        dict(id=3, regexp=None, year_from=0, year_to=0, genres=["Sci-Fi"], n=0, ignore_case=False, mode="overlap"),
         dict(id=4, regexp="(", year_from=None, year_to=None, genres=None, n=3, ignore_case=False, mode=None),
         dict(id=5, regexp=None, year_from=None, year_to=None, genres=None, n=-1, ignore_case=False, mode=None),
         dict(id=6, regexp=None, year_from=None, year_to=None, genres=None, n=2, ignore_case=False, mode="fuzzy"),
         dict(id=7, regexp=None, year_from=None, year_to=None, genres=None, n=5000, ignore_case=False, mode=None),
+        dict(id=8, regexp=None, year_from=1990, year_to=2005, genres=[" Action", "Comedy"], n=2,
+             ignore_case=None, mode="exact "),
     ]
     searches = spark.createDataFrame(
         [(r["id"], None, r["regexp"], r["year_from"], r["year_to"], r["genres"], r["n"], r["ignore_case"],
@@ -238,7 +239,7 @@ def test_batch_search_matches_one_by_one(spark, films, ratings):
     got = sorted(tuple(r) for r in batch_search(films, ratings, searches).collect())
     expected = []
     for r in reqs[:3] + reqs[6:]:
-        req = dict(r, mode=(r["mode"] or "exact").lower())
+        req = dict(r, mode=(r["mode"] or "exact").strip().lower())
         expected += brute_force_search(FILMS, RATINGS, req)
     assert got == sorted(expected)
     rejected = {r.request_id: r.reason for r in rejected_requests(searches).collect()}
