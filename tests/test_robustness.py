@@ -103,3 +103,26 @@ def test_a_cluster_needs_shared_folders():
     with pytest.raises(RuntimeError, match="shared"):
         session.require_local(cluster, "needs a shared folder")
     session.require_local(SimpleNamespace(sparkContext=SimpleNamespace(master="local[4]")), "")
+
+
+def test_mart_refresh_leaves_the_files_of_other_films_alone(spark, sf001, scratch):
+    import glob
+    import os
+
+    from cinerank.plans.changes import read_mart, refresh_mart, write_mart
+    from cinerank.plans.warehouse import build_mart
+    from cinerank.sources import tables
+
+    films, ratings = tables.films(spark, sf001), tables.film_ratings(spark, sf001)
+    write_mart(build_mart(films, ratings), scratch)
+    before = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{scratch}/rows/**/*.parquet", recursive=True)}
+    whole = {tuple(r) for r in read_mart(spark, scratch).collect()}
+    film = min(r[1] for r in whole)
+    touched = films.where(f"movie_id = {film}")
+    for _ in range(2):
+        # All ratings of one film are gone: its rows leave, all others stay.
+        left = refresh_mart(spark, scratch, films, ratings.where(f"movie_id <> {film}"), touched)
+        assert {tuple(r) for r in left.collect()} == {r for r in whole if r[1] != film}
+    back = refresh_mart(spark, scratch, films, ratings, touched)
+    assert {tuple(r)[1:] for r in back.collect()} == {r[1:] for r in whole}
+    assert all(os.stat(p).st_mtime_ns == at for p, at in before.items())
