@@ -1,11 +1,14 @@
 """Benchmark passages in training text, paraphrases included.
 
 Benchmark items are cut into passages and described by the TF-IDF weights of
-their words.  A randomised SVD of that table gives a small latent space.  Each
-text slides a window over its words; windows that point the same way as a
-passage in latent space are candidates.  A candidate counts as a leak only if
-the longest common subsequence of words covers most of the passage, or a good
-part of it together with the passage's answer, its closing sentence.
+their words.  Randomised SVDs of that table, a group of passages at a time, give
+latent spaces that hold every passage of their group whole.  Each text slides a
+window over its words; the length of its shadow on a passage in latent space is
+the share of the passage's weight that the window has.  Windows with as much as
+the lightest words that could make a leak are candidates, so none is missed.  A
+candidate counts as a leak only if the longest common subsequence of words
+covers most of the passage, or a good part of it together with the passage's
+answer, its closing sentence.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +27,20 @@ from cinerank.llm.batches import slices, text_or_empty
 
 WORDS = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
-#: Benchmark items compared in one pass; larger benchmarks take several passes,
-#: so vocabulary and latent space stay small enough to send to every task.
-ITEMS_PER_PASS = 5000
+#: Passages compared in one pass; larger benchmarks take several passes, so
+#: vocabulary and latent spaces stay small enough to send to every task.
+PASSAGES_PER_PASS = 2500
+#: Passages that share a latent space, which has a dimension for each of them.
+PASSAGES_PER_SPACE = 256
 PASSAGE_WORDS = 56
-WINDOW_WORDS = 64
+WINDOW_WORDS = 112
 WINDOW_STEP = 24
-RANK = 128
-#: Words in a larger share of texts say too little to retrieve by.
-COMMON_SHARE = 0.05
-LEAST_COSINE = 0.4
+#: Windows compared at once, so long texts need no more memory than short ones.
+WINDOWS_AT_ONCE = 32
 #: Share of a passage's words that a text must repeat in order: alone, and with the answer.
 COVERED = 0.6
 COVERED_WITH_ANSWER = 0.45
 LEAST_ANSWER_WORDS = 4
-TERMS_PER_CHUNK = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -78,15 +79,28 @@ def common_subsequence(first: tuple[str, ...], second: list[str]) -> int:
     return len(first) - row.bit_count()
 
 
-def confirmed(passage: Passage, words: list[str], known: set[str]) -> float:
+def closest_cover(first: tuple[str, ...], words: list[str], stretch: int) -> int:
+    """The most words of ``first`` that a stretch of so many words repeats in order.
+
+    Spread over a whole window, everyday words turn up in any order by chance.
+    """
+    own = set(first)
+    return max((common_subsequence(first, words[i:i + stretch]) for i, word in enumerate(words) if word in own),
+               default=0)
+
+
+def confirmed(passage: Passage, words: list[str]) -> float:
     """Covered share of the passage if the words repeat it, else 0."""
-    # No order of the words can cover more than the passage's words that are there at all.
-    if sum(map(known.__contains__, passage.words)) < COVERED_WITH_ANSWER * len(passage.words):
+    length, answer = len(passage.words), passage.answer
+    whole = common_subsequence(passage.words, words)
+    answered = (len(answer) >= LEAST_ANSWER_WORDS and whole >= COVERED_WITH_ANSWER * length
+                and common_subsequence(answer, words) == len(answer)
+                and closest_cover(answer, words, len(answer) * 3 // 2) == len(answer))
+    least = (COVERED_WITH_ANSWER if answered else COVERED) * length
+    if whole < least:
         return 0.0
-    covered = common_subsequence(passage.words, words) / len(passage.words)
-    answered = (len(passage.answer) >= LEAST_ANSWER_WORDS
-                and common_subsequence(passage.answer, words) == len(passage.answer))
-    return covered if covered >= (COVERED_WITH_ANSWER if answered else COVERED) else 0.0
+    covered = closest_cover(passage.words, words, 2 * length)
+    return covered / length if covered >= least else 0.0
 
 
 def document_counts(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarray, int]:
@@ -111,40 +125,76 @@ def document_counts(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[np.nd
     return counts[:-1], int(counts[-1])
 
 
-def latent_basis(passages: DataFrame, terms: int, rank: int, steps: int = 3) -> np.ndarray:
-    """The leading right singular vectors (terms x rank) by randomised subspace iteration.
-
-    ``passages`` has a row per passage: term (array<int>) and weight
-    (array<float>).  Each step multiplies the table and its transpose with the
-    current basis in Spark; tasks hand on their sums in chunks of terms.
-    """
-    width = min(rank + 8, terms)
-    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((terms, width)))[0]
+def latent_basis(table: np.ndarray, steps: int = 1) -> np.ndarray:
+    """Right singular vectors (terms x rank) that span all rows, by randomised subspace iteration."""
+    sketch = np.random.default_rng(7).standard_normal((len(table), min(table.shape)))
+    basis = np.linalg.qr(table.T @ sketch)[0]
     for _ in range(steps):
-        sent = passages.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
-
-        def multiply(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((-(-terms // TERMS_PER_CHUNK) * TERMS_PER_CHUNK, width), np.float32)
-            for batch in batches:
-                for term, weight in zip(*(column.to_pylist() for column in batch.columns)):
-                    weight = np.asarray(weight, np.float32)
-                    total[term] += weight[:, None] * (weight @ sent.value[term])
-            chunks = [chunk.tobytes() for chunk in total.reshape(-1, TERMS_PER_CHUNK, width)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())],
-                ["chunk", "sums"])
+        basis = np.linalg.qr(table.T @ (table @ basis))[0]
+    return basis
 
-        def add(rows: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(sums, np.float32).astype(np.float64) for sums in rows["sums"])
-            return pd.DataFrame({"chunk": rows["chunk"][:1], "sums": [total.tobytes()]})
 
-        schema = "chunk int, sums binary"
-        chunks = (passages.mapInArrow(multiply, schema).groupBy("chunk")
-                  .applyInPandas(add, schema).toPandas().sort_values("chunk"))
-        product = np.frombuffer(b"".join(chunks["sums"]), np.float64).reshape(-1, width)[:terms]
-        turned = np.linalg.eigh(basis.T @ product)[1][:, ::-1]
-        basis = np.linalg.qr(product @ turned)[0]
-    return basis[:, :rank]
+@dataclass(frozen=True, eq=False)
+class Space:
+    """A latent space and the passages it holds whole."""
+
+    passages: list[Passage]
+    #: Row of each word of the vocabulary in the tables below, -1 for words of other spaces.
+    rows: np.ndarray
+    latent: np.ndarray
+    #: Passages in latent space, scaled so that a window with all of a passage's words scores 1.
+    targets: np.ndarray
+    #: The score of the lightest words that could make a leak.
+    least: np.ndarray
+    #: How often each word stands in each passage, as a share of the passage.
+    shares: np.ndarray
+    #: The same for the different words of each passage's answer, 0 for answers too short to tell.
+    answers: np.ndarray
+
+    def candidates(self, terms: np.ndarray, there: np.ndarray) -> list[tuple[int, int, float]]:
+        """Windows that may repeat a passage: window, passage and cosine."""
+        rows = self.rows[terms]
+        mine = rows >= 0
+        rows, there = rows[mine], there[:, mine]
+        windows = there @ self.latent[rows]
+        scores = windows @ self.targets
+        near = scores >= self.least
+        if not near.any():
+            return []
+        # No order of the words can cover more than the passage's words that are there at all.
+        held = there @ self.shares[rows]
+        near &= held >= COVERED_WITH_ANSWER - 1e-4
+        near &= (held >= COVERED - 1e-4) | (there @ self.answers[rows] >= 1 - 1e-4)
+        window, number = np.nonzero(near)
+        lengths = np.linalg.norm(windows[window], axis=1) * np.linalg.norm(self.targets[:, number], axis=0)
+        cosines = np.minimum(scores[window, number] / lengths, 1)
+        return list(zip(window.tolist(), number.tolist(), cosines.tolist()))
+
+
+def fit_space(passages: list[Passage], vocabulary: dict[str, int], idf: np.ndarray) -> Space:
+    """The latent space of some passages."""
+    terms = sorted({vocabulary[word] for passage in passages for word in passage.words + passage.answer})
+    rows = np.full(len(vocabulary), -1, np.int32)
+    rows[terms] = np.arange(len(terms))
+    counts, answers = np.zeros((2, len(passages), len(terms)))
+    least = np.zeros(len(passages))
+    for number, passage in enumerate(passages):
+        places = [vocabulary[word] for word in passage.words]
+        np.add.at(counts[number], rows[places], 1)
+        if len(passage.answer) >= LEAST_ANSWER_WORDS:
+            answer = {vocabulary[word] for word in passage.answer}
+            answers[number, rows[list(answer)]] = 1 / len(answer)
+        weights = np.sort(idf[places])
+        enough = int(np.ceil(COVERED_WITH_ANSWER * len(weights) - 1e-9))
+        least[number] = weights[:enough].sum() / weights.sum()
+    # Passage and window each bring the root of a word's IDF, so their product weighs it once.
+    root = np.sqrt(idf[terms])
+    table = counts * root
+    basis = latent_basis(table / np.linalg.norm(table, axis=1, keepdims=True))
+    targets = (table @ basis).T / (table @ root)
+    return Space(passages, rows, (basis * root[:, None]).astype(np.float32), targets.astype(np.float32),
+                 (least - 1e-3).astype(np.float32),
+                 (counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32), answers.T.astype(np.float32))
 
 
 @dataclass(frozen=True, eq=False)
@@ -152,71 +202,52 @@ class Retriever:
     """What a task needs to find and confirm the passages of one pass."""
 
     vocabulary: dict[str, int]
-    latent: np.ndarray
-    targets: np.ndarray
-    passages: list[Passage]
+    spaces: list[Space]
 
     def leaks(self, text: str) -> list[tuple[int, float, float]]:
-        """Items whose passages a text repeats: item, best cosine and covered share."""
+        """Items whose passages a text repeats: item, cosine and covered share."""
         words = WORDS.findall(text.lower())
         terms = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int32, len(words))
         places = np.flatnonzero(terms >= 0)
-        if not len(places):
-            return []
-        starts = np.arange(0, max(len(words) - WINDOW_WORDS + WINDOW_STEP, 1), WINDOW_STEP)
-        begin, end = np.searchsorted(places, starts), np.searchsorted(places, starts + WINDOW_WORDS)
-        used = end - begin >= 2
-        starts, begin, end = starts[used], begin[used], end[used]
+        windows = max(-(-(len(words) - WINDOW_WORDS) // WINDOW_STEP), 0) + 1
         found: dict[int, tuple[float, float]] = {}
-        for at in range(0, len(starts), 4096):
-            first, last = begin[at:at + 4096], end[at:at + 4096]
-            base = first[0]
-            sums = np.zeros((last[-1] - base + 1, self.latent.shape[1]), np.float32)
-            np.cumsum(self.latent[terms[places[base:last[-1]]]], axis=0, out=sums[1:])
-            windows = sums[last - base] - sums[first - base]
-            windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6)
-            cosines = windows @ self.targets
-            seen = -1
-            for window, number in np.argwhere(cosines >= LEAST_COSINE).tolist():
-                passage = self.passages[number]
-                if passage.item in found:
-                    continue
-                if window != seen:
-                    seen, start = window, int(starts[at + window])
-                    around = words[max(0, start - WINDOW_STEP):start + WINDOW_WORDS + WINDOW_STEP]
-                    known = set(around)
-                if covered := confirmed(passage, around, known):
-                    found[passage.item] = (float(cosines[window, number]), covered)
+        for first in range(0, windows, WINDOWS_AT_ONCE):
+            number = min(WINDOWS_AT_ONCE, windows - first)
+            start = first * WINDOW_STEP
+            begin, end = np.searchsorted(places, (start, start + (number - 1) * WINDOW_STEP + WINDOW_WORDS))
+            if begin == end:
+                continue
+            used, columns = np.unique(terms[places[begin:end]], return_inverse=True)
+            there = np.zeros((number, len(used)), np.float32)
+            at = places[begin:end] - start
+            for back in range(-(-WINDOW_WORDS // WINDOW_STEP)):
+                window = at // WINDOW_STEP - back
+                inside = (window >= 0) & (window < number) & (at - window * WINDOW_STEP < WINDOW_WORDS)
+                there[window[inside], columns[inside]] = 1
+            for space in self.spaces:
+                seen = -1
+                for window, passage_number, cosine in space.candidates(used, there):
+                    passage = space.passages[passage_number]
+                    if passage.item in found:
+                        continue
+                    if window != seen:
+                        seen, left = window, start + window * WINDOW_STEP
+                        around = words[left:left + WINDOW_WORDS]
+                    if covered := confirmed(passage, around):
+                        found[passage.item] = (cosine, covered)
         return [(item, *measures) for item, measures in found.items()]
 
 
 def _retriever(texts: DataFrame, items: list[tuple[int, str]]) -> Retriever | None:
-    """Fit the latent space of some benchmark items, weighting words by all texts."""
+    """Fit the latent spaces of some benchmark items, weighting words by all texts."""
     passages = cut_passages(items)
     vocabulary = {word: i for i, word in enumerate(sorted({w for p in passages for w in p.words}))}
     if not vocabulary:
         return None
     counts, total = document_counts(texts, vocabulary)
     idf = np.log((total + 1) / (counts + 1)) + 1
-    # Small collections have no rare words to speak of; there every word counts.
-    rare = counts <= max(COMMON_SHARE * total, 5)
-    table = []
-    for passage in passages:
-        terms, tf = np.unique([vocabulary[w] for w in passage.words if rare[vocabulary[w]]]
-                              or [vocabulary[w] for w in passage.words], return_counts=True)
-        weights = tf * idf[terms]
-        table.append((terms.tolist(), (weights / np.linalg.norm(weights)).tolist()))
-    spark = texts.sparkSession
-    rows = spark.createDataFrame(pd.DataFrame(table, columns=["term", "weight"]),
-                                 "term array<int>, weight array<float>")
-    basis = latent_basis(rows, len(vocabulary), min(RANK, len(passages), len(vocabulary)))
-    targets = np.stack([np.asarray(weight) @ basis[term] for term, weight in table], axis=1)
-    targets /= np.maximum(np.linalg.norm(targets, axis=0), 1e-6)
-    used = sorted({term for terms, _ in table for term in terms})
-    words = sorted(vocabulary)
-    return Retriever({words[term]: i for i, term in enumerate(used)},
-                     (basis[used] * idf[used, None]).astype(np.float32),
-                     targets.astype(np.float32), passages)
+    return Retriever(vocabulary, [fit_space(passages[i:i + PASSAGES_PER_SPACE], vocabulary, idf)
+                                  for i in range(0, len(passages), PASSAGES_PER_SPACE)])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -233,7 +264,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     schema = f"id {texts.schema[0].dataType.simpleString()}, item_id bigint, cosine double, covered double"
     items = benchmark.select(F.col(item_col).cast("long").alias("item"),
                              F.col(item_text_col).alias("text")).dropna()
-    passes = -(-items.count() // ITEMS_PER_PASS)
+    # Estimated from the length: a word and the gap after it take about six characters.
+    pieces = F.ceil((F.length("text") + 1) / (6 * PASSAGE_WORDS))
+    passes = -(-(items.agg(F.sum(pieces)).first()[0] or 0) // PASSAGES_PER_PASS)
     found = docs.sparkSession.createDataFrame([], schema)
     for number in range(passes):
         block = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).orderBy("item", "text")

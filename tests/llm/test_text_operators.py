@@ -148,6 +148,20 @@ def test_copies_and_paraphrases_of_a_benchmark_are_found(spark):
     assert decontaminate.find_leaks(odd_documents(spark), benchmark.where("false")).count() == 0
 
 
+def test_edited_copies_in_a_third_of_all_texts_are_found(spark):
+    """Texts made up for the test: a third repeat an item with one word changed."""
+    chosen = random.Random(5)
+    words = ["".join(chosen.choices("abcdefghij", k=5)) for _ in range(2000)]
+    item = chosen.sample(words, 12)
+    copy = " ".join([*item[:5], "changed", *item[6:]])
+    filler = lambda n: " ".join(chosen.choices(words, k=n))
+    docs = [(i, filler(60) if i % 3 else f"{filler(60)} {copy} {filler(60)}") for i in range(300)]
+    others = [(i, filler(30)) for i in range(1, 40)]
+    benchmark = spark.createDataFrame([(0, " ".join(item)), *others], "item_id bigint, text string")
+    found = decontaminate.find_leaks(odd_documents(spark, docs), benchmark)
+    assert bag(found.select("doc_id", "item_id").collect()) == Counter((i, 0) for i in range(0, 300, 3))
+
+
 def test_common_subsequence_equals_the_table_method():
     chosen = random.Random(4)
     for _ in range(200):
