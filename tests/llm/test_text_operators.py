@@ -162,6 +162,16 @@ def test_edited_copies_in_a_third_of_all_texts_are_found(spark):
     assert bag(found.select("doc_id", "item_id").collect()) == Counter((i, 0) for i in range(0, 300, 3))
 
 
+def test_every_item_of_a_large_benchmark_is_found(spark):
+    """Items made up for the test, of words that no other item has, stand whole between others."""
+    chosen = random.Random(8)
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(chosen.choice((6, 8, 40))))) for i in range(2000)]
+    docs = [(i, " ".join(text for _, text in items[i:i + 10])) for i in range(0, 2000, 10)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontaminate.find_leaks(odd_documents(spark, docs), benchmark)
+    assert bag(found.select("doc_id", "item_id").collect()) == Counter((i // 10 * 10, i) for i, _ in items)
+
+
 def test_common_subsequence_equals_the_table_method():
     chosen = random.Random(4)
     for _ in range(200):
