@@ -5,8 +5,9 @@ stage takes (spark, docs, data_dir) and returns a table that is written as
 Parquet and read again as the ``docs`` of the next one.  All stages but the
 last only remove documents and return the columns they were given.
 
-Documents are told apart by doc_id: rows that share one stay or go together,
-and so do rows without one.  A null text counts as empty.
+Documents are told apart by doc_id and text together, so rows without an id, or
+with the same one, are each judged by their own text.  Only rows that share both
+stay or go together.  A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -20,16 +21,24 @@ from cinerank.llm import byte_bpe, decontaminate, importance, quality_rules, sim
 from cinerank.session import run_folder
 
 
-def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """The documents whose ids are not among the removed ones."""
-    gone = removed.select(F.col("doc_id").alias("removed_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["removed_id"]), "left_anti")
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """Each row as ``document``, with its text and a ``row`` key; keys without an id sort last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    return docs.select(F.struct("*").alias("document"), key.alias("row"), "text")
+
+
+def _without(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """The documents whose keys are not among the removed ones."""
+    gone = removed.select(F.col("row").alias("removed")).distinct()
+    return rows.join(gone, rows["row"] == gone["removed"], "left_anti").select("document.*")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop junk and toxic documents: those outside the importance sample."""
     model = importance.fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, importance.resample(docs, model).where("not kept"))
+    rows = _told_apart(docs)
+    return _without(rows, importance.resample(rows, model, id_col="row").where("not kept"))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,13 +49,15 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    rows = _told_apart(docs)
+    return _without(rows, simhash.near_duplicates(rows, "row").where("row <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(docs, decontaminate.find_leaks(docs, benchmark))
+    rows = _told_apart(docs)
+    return _without(rows, decontaminate.find_leaks(rows, benchmark, "row"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

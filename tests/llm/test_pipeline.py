@@ -18,3 +18,18 @@ def test_stages_only_remove_documents(spark):
         before = after
     tokens = corpus_pipeline.encode_tokens(spark, docs, data_dir)
     assert tokens.count() == len(before)
+
+
+def test_documents_without_an_id_are_judged_one_by_one(spark, tmp_path):
+    """A third of the documents lose their ids for the test, and as many share one."""
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    path = str(tmp_path / "documents")
+    docs.selectExpr("case doc_id % 3 when 0 then null when 1 then -1 else doc_id end as doc_id",
+                    "text", "doc_id % 3 as part").write.parquet(path)
+    unnamed = spark.read.parquet(path)
+    before = {row["part"]: row["count"] for row in unnamed.groupBy("part").count().collect()}
+    for name in ("quality_classifier", "benchmark_decontamination"):
+        left = dict(corpus_pipeline.STAGES)[name](spark, unnamed, data_dir)
+        after = {row["part"]: row["count"] for row in left.groupBy("part").count().collect()}
+        assert all(0.5 * before[part] < after.get(part, 0) < before[part] for part in before), (name, after)
