@@ -6,6 +6,10 @@ index holds the words of the key phrases that are rarest in the texts at hand
 point to where a phrase would have to start; places on which the two rarest
 words agree are then checked against the whole phrase.  Common words are never
 looked up, and no place of a phrase is missed, because each has its rarest word.
+
+Longer notices, as they head source files, may be edited.  Their rare words vote
+for the place where the notice would start; a place on which half of all its
+words agree counts if the notice's short mandatory phrases stand there too.
 """
 
 from __future__ import annotations
@@ -53,6 +57,39 @@ FURTHER_TEMPLATES = (
 )
 
 
+
+@dataclass(frozen=True)
+class Notice:
+    """A passage of a licence's text or file header, and the phrases it must have."""
+
+    label: str
+    text: str
+    phrases: tuple[str, ...]
+
+
+_GNU = "general public license as published by the free software foundation either version"
+NOTICES = (
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
+                  " and associated documentation files", ("permission is hereby granted", "free of charge")),
+    Notice("mit", "the above copyright notice and this permission notice shall be included in all copies or"
+                  " substantial portions of the software", ("this permission notice shall be included",)),
+    Notice("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of"
+                       " the license at http www apache org licenses license 2 0", ("apache org licenses license 2 0",)),
+    Notice("gpl-3", f"gnu {_GNU} 3", ("gnu general public license", "version 3")),
+    Notice("gpl-3", "gnu general public license as published by the free software foundation version 3",
+           ("gnu general public license", "version 3")),
+    Notice("gpl-2", f"gnu {_GNU} 2", ("gnu general public license", "version 2")),
+    Notice("gpl-2", "gnu general public license as published by the free software foundation version 2",
+           ("gnu general public license", "version 2")),
+    Notice("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license",
+           ("creative commons attribution noncommercial",)),
+    Notice("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license",
+           ("creative commons attribution sharealike",)),
+    Notice("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse"
+                  " or promote products derived from this software", ("endorse or promote products derived",)),
+)
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
@@ -80,6 +117,30 @@ def _starts(template: Template, rarity: dict[str, int]) -> Column:
           i -> i - {first})""")
 
 
+def _anchors(notice: Notice, rarity: dict[str, int]) -> list[int]:
+    """Places of the rarest words in a notice: half of its words can't agree without one of them."""
+    words = notice.text.split()
+    return sorted(range(len(words)), key=lambda i: rarity[words[i]])[:len(words) // 2 + 1]
+
+
+def _notice_share(notice: Notice, rarity: dict[str, int]) -> Column:
+    """The largest share of a notice's words that agree on one start, 0 below half or without its phrases."""
+    words = notice.text.split()
+    places: dict[str, list[int]] = {}
+    for i in _anchors(notice, rarity):
+        places.setdefault(words[i], []).append(i)
+    starts = " ".join(f"when '{word}' then array({', '.join(f'i - {at}' for at in found)})"
+                      for word, found in places.items())
+    same = " + ".join(f"if(get(words, at + {i}) <=> '{word}', 1, 0)" for i, word in enumerate(words))
+    # A few words more on either side, as edits move what follows them.
+    around = f"concat(' ', array_join(slice(words, greatest(at - 3, 1), {len(words) + 8}), ' '), ' ')"
+    phrases = " and ".join(f"contains({around}, ' {phrase} ')" for phrase in notice.phrases)
+    return F.expr(f"""
+        coalesce(array_max(transform(
+          flatten(transform(hits, i -> case get(words, i) {starts} else array() end)),
+          at -> if(({same}) * 2 >= {len(words)} and {phrases}, {same}, 0))), 0) / {len(words)}D""")
+
+
 def _agreement(template: Template, starts: str) -> Column:
     """The largest share of the template's notice that stands around one of the starts."""
     notice = template.notice.split()
@@ -96,15 +157,17 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns ``id_col``, n_words, n_base (places of the base licences' phrases),
     first_word and last_word (the smallest and largest word position at which
     one starts, from 0, else null), base_labels and labels (distinct, sorted,
-    comma-joined) and score (how much of the best notice is there word for
+    comma-joined; longer notices count for labels only) and score (how much of the best notice is there word for
     word, 0 to 1).  A-Z count as lower case; words are runs of letters, digits
     and non-ASCII characters.  One row per input row; a null or empty text has
     no words and no labels.  Other columns of ``docs`` are not read.
     """
     templates = BASE_TEMPLATES + FURTHER_TEMPLATES
-    ranked = rare_words(docs, sorted({word for t in templates for word in t.phrase.split()}), text_col)
+    ranked = rare_words(docs, sorted({word for t in templates for word in t.phrase.split()}
+                               | {word for notice in NOTICES for word in notice.text.split()}), text_col)
     rarity = {word: rank for rank, word in enumerate(ranked)}
-    index = sorted({min(t.phrase.split(), key=rarity.__getitem__) for t in templates})
+    index = sorted({min(t.phrase.split(), key=rarity.__getitem__) for t in templates}
+                   | {notice.text.split()[i] for notice in NOTICES for i in _anchors(notice, rarity)})
     listed = ", ".join(f"'{word}'" for word in index)
 
     split = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
@@ -112,12 +175,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         if(size(words) = 0, array(),
            filter(sequence(0, greatest(size(words) - 1, 0)), i -> get(words, i) in ({listed})))""").alias("hits"))
     starts = {t.label: f"starts_{i}" for i, t in enumerate(templates)}
-    placed = looked_up.select("id", "words", *[_starts(t, rarity).alias(starts[t.label]) for t in templates])
+    shares = {f"share_{i}": notice for i, notice in enumerate(NOTICES)}
+    placed = looked_up.select("id", "words", *[_starts(t, rarity).alias(starts[t.label]) for t in templates],
+                              *[_notice_share(notice, rarity).alias(name) for name, notice in shares.items()])
     base = F.concat(*[starts[t.label] for t in BASE_TEMPLATES])
 
-    def found(among: tuple[Template, ...]) -> Column:
+    def found(among: tuple[Template, ...], noticed: dict[str, Notice]) -> Column:
         labels = [F.when(F.size(starts[t.label]) > 0, F.lit(t.label)) for t in among]
-        return F.array_join(F.array_sort(F.array_compact(F.array(*labels))), ",")
+        labels += [F.when(F.col(name) > 0, F.lit(notice.label)) for name, notice in noticed.items()]
+        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))), ",")
 
     return placed.select(
         F.col("id").alias(id_col),
@@ -125,9 +191,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.size(base).cast("long").alias("n_base"),
         F.array_min(base).cast("long").alias("first_word"),
         F.array_max(base).cast("long").alias("last_word"),
-        found(BASE_TEMPLATES).alias("base_labels"),
-        found(templates).alias("labels"),
-        F.greatest(*[_agreement(t, starts[t.label]) for t in templates]).alias("score"))
+        found(BASE_TEMPLATES, {}).alias("base_labels"),
+        found(templates, shares).alias("labels"),
+        F.greatest(*[_agreement(t, starts[t.label]) for t in templates], *shares).alias("score"))
 
 
 def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

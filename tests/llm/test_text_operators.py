@@ -218,6 +218,19 @@ def test_license_places(spark):
     assert licenses.scan_licenses(odd_documents(spark, [])).count() == 0
 
 
+def test_notices_of_source_files_are_labelled(spark):
+    gpl = ("it under the terms of the GNU General Public License as published by\n# the Free Software Foundation;"
+           " either version {} of the License, or")
+    rows = [(1, gpl.format(3)), (2, gpl.format(2)),
+            (3, "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and"
+                " associated documentation files (the \"Software\"), to deal"),
+            (4, "GNU General Public License as published by the Free Software Foundation; either version 3"),
+            (5, "Permission to publish was granted free of charge by the foundation, version 3 of the software")]
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(odd_documents(spark, rows)).collect()}
+    assert [found[i]["labels"] for i in range(1, 6)] == ["gpl-3", "gpl-2", "mit", "gpl-3", ""]
+    assert {r["n_base"] for r in found.values()} == {0} and {r["base_labels"] for r in found.values()} == {""}
+
+
 # -- chat ----------------------------------------------------------------------
 
 def test_turns_read_back_identically():
