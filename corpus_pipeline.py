@@ -61,11 +61,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document: doc_id, n_tokens and packed token_ids."""
+    """Token ids of every document: doc_id, n_tokens, packed token_ids and decoded_sha256.
+
+    The digest is that of the text read back from the ids.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
-        tokens = byte_bpe.encode_texts(docs, file.read())
-    return tokens.select("doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), "token_ids")
+        tokens = byte_bpe.encode_texts(docs, file.read(), decode=True)
+    return tokens.select("doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), "token_ids",
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

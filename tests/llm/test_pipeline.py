@@ -1,6 +1,7 @@
 """The pipeline over a small collection, odd rows included."""
 
 import os
+from collections import Counter
 
 import corpus_pipeline
 
@@ -17,7 +18,8 @@ def test_stages_only_remove_documents(spark):
         docs = spark.createDataFrame(list(after), docs.schema)
         before = after
     tokens = corpus_pipeline.encode_tokens(spark, docs, data_dir)
-    assert tokens.count() == len(before)
+    written = docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256)")
+    assert Counter(map(tuple, tokens.select("doc_id", "decoded_sha256").collect())) == Counter(map(tuple, written.collect()))
 
 
 def test_documents_without_an_id_are_judged_one_by_one(spark, tmp_path):
