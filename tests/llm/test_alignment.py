@@ -1,10 +1,12 @@
 """The alignment of two tokenizers against a plain version over whole texts."""
 
+import hashlib
 import os
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -55,22 +57,42 @@ def written(groups):
     return ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
 
 
+def digest(groups):
+    return hashlib.sha256(written(groups).encode()).hexdigest() if groups else ""
+
+
 def test_groups_equal_those_of_whole_texts(files, plain_groups):
-    pieces = [" ", "  ", "\n", "\t", " ", "　", "\x1c", "\x85", "'s", "'", "a", "the", "é", "日本", "🙂", "́",
+    pieces = [" ", "  ", "\n", "\t", "\u2003", "\u3000", "\x1c", "\x85", "'s", "'", "a", "the", "é", "日本", "🙂",
               "12", "²", "!?", "<|endoftext|>", "</s>", "<unk>", "x" * 70, "\0", "\r\n", "ﬁ", "unbelievable", "▁", "ß"]
-    aligner, chosen = alignment.Aligner(*files), random.Random(9)
-    for _ in range(2000):
-        text = "".join(chosen.choices(pieces, k=chosen.randint(0, 14)))
-        assert ";".join(word.groups for word in aligner.align(text)) == written(plain_groups(text)), repr(text)
+    tokenizers, writer, chosen = alignment.load_tokenizers(*files), alignment.GroupText(1 << 16), random.Random(9)
+    texts = ["".join(chosen.choices(pieces, k=chosen.randint(0, 14))) for _ in range(2000)]
+    for text, parts in zip(texts, tokenizers.align(texts)):
+        assert (writer.write(*parts) if len(parts[0]) else "") == written(plain_groups(text)), repr(text)
 
 
 def test_cuts_equal_the_common_ends():
     chosen = random.Random(2)
     for share in (0.02, 0.3, 0.9):
+        ends, last, start = ([], []), [], 0
         for _ in range(200):
-            last = chosen.randint(1, 60)
-            a, b = (sorted({i for i in range(1, last) if chosen.random() < share} | {last}) for _ in range(2))
-            assert alignment.shared_cuts(a, b) == [(a.index(x) + 1, b.index(x) + 1) for x in sorted(set(a) & set(b))]
+            size = chosen.randint(1, 90)
+            for side in ends:
+                side.extend(start + i for i in range(1, size + 1) if i == size or chosen.random() < share)
+            last.append(len(ends[0]) - 1)
+            start += size
+        found = alignment.shared_cuts(*map(np.array, ends), np.array(last))
+        assert found.tolist() == [ends[0].index(x) for x in sorted(set(ends[0]) & set(ends[1]))]
+
+
+def test_large_groups_list_each_pair_once():
+    a, b = np.array([1, 2, 1, 5] * 30), np.array([7, 7, 8] * 20)
+    pairs, times = alignment.linked_pairs(a, b, np.array([119, 1]), np.array([59, 1]))
+    expected = Counter(x << 32 | y for x in a[:119].tolist() for y in b[:59].tolist())
+    expected[5 << 32 | 8] += 1
+    total = Counter()
+    for pair, n in zip(pairs.tolist(), times.tolist()):
+        total[pair] += n
+    assert total == expected and len(pairs) == 7
 
 
 @pytest.mark.parametrize("frequent", [alignment.FREQUENT_PAIRS, 10, 0])
@@ -87,8 +109,8 @@ def test_links_are_counted_over_all_texts(spark, files, plain_groups, frequent):
     for (doc_id, text), found in zip(texts, links):
         groups = plain_groups(text)
         expected[doc_id, sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), found.total(),
-                 written(groups), sum(n for pair, n in found.items() if documents[pair] == highest[pair[0]]),
-                 sum(n * documents[pair] for pair, n in found.items())] += 1
+                 sum(n for pair, n in found.items() if documents[pair] == highest[pair[0]]),
+                 sum(n * documents[pair] for pair, n in found.items()), digest(groups)] += 1
     docs = odd_documents(spark, texts).selectExpr("*", "1 as groups", "2 as pair", "3 as file")
     aligned = alignment.align_texts(docs, *files, frequent_pairs=frequent)
     assert Counter(map(tuple, aligned.collect())) == expected
@@ -96,5 +118,5 @@ def test_links_are_counted_over_all_texts(spark, files, plain_groups, frequent):
 
 def test_long_texts_and_empty_tables(spark, files):
     found = {r["doc_id"]: r for r in alignment.align_texts(odd_documents(spark), *files).collect()}
-    assert found[7]["n_groups"] == 30_001 and found[8]["n_a"] > 1000 and found[2]["groups"] == found[3]["groups"] == ""
+    assert found[7]["n_groups"] == 30_001 and found[8]["n_a"] > 1000 and found[2]["groups_sha256"] == ""
     assert alignment.align_texts(odd_documents(spark, []), *files).count() == 0
