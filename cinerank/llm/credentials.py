@@ -132,7 +132,7 @@ def written(spans: Column) -> Column:
 def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: how many of each base kind, a digest of them, and all spans."""
     found = find_credentials(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda s, name=kind.name: s["kind"] == name)).cast("long").alias(f"n_{kind.name}")
+    counts = [F.expr(f"size(filter(spans, s -> s.kind = '{kind.name}'))").cast("long").alias(f"n_{kind.name}")
               for kind in BASE_KINDS]
     base = F.filter("spans", lambda s: s["order"] < len(BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
