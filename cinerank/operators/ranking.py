@@ -54,12 +54,13 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
 
 
 def rank_all(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
-             rank_col: str = "rank", rank_type: str = "int", presorted: bool = False) -> DataFrame:
+             rank_col: str = "rank", rank_type: str = "int", presorted: bool = False,
+             position_col: str | None = None) -> DataFrame:
     """1-based row number of every row within its group, without per-group windows.
 
     With no group columns this is the global position of each row.  With
     ``presorted`` the rows are numbered in the order their partitions hold
-    them.
+    them.  ``position_col`` names a column for the position among all rows.
     """
     groups = list(group_cols or [])
     sort_keys = _cols(groups) + _cols(order_cols)
@@ -74,14 +75,21 @@ def rank_all(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
         Window.unboundedPreceding, -1)
     spans = spans.withColumn("_span_before",
                              F.coalesce(F.sum("_span_rows").over(before), F.lit(0)))
+    # Rows in the files of earlier tasks; the table of spans is small.
+    earlier_tasks = Window.orderBy("_rank_task").rangeBetween(Window.unboundedPreceding, -1)
+    if position_col:
+        spans = spans.withColumn("_task_before", F.coalesce(F.sum("_span_rows").over(earlier_tasks), F.lit(0)))
     spans = spans.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_names)],
-                         F.col("_rank_task").alias("_span_task"), "_span_first", "_span_before")
+                         F.col("_rank_task").alias("_span_task"), "_span_first", "_span_before",
+                         *["_task_before"] * bool(position_col))
     cond = F.col("_rank_task") == F.col("_span_task")
     for i, g in enumerate(group_names):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
     joined = tagged.join(spans, cond, "inner")
     rank = (F.col("_span_before") + (F.col("_rank_row") - F.col("_span_first")) + 1).cast(rank_type)
     out = joined.withColumn(rank_col, rank)
+    if position_col:
+        out = out.withColumn(position_col, F.col("_task_before") + F.col("_rank_row") + 1).drop("_task_before")
     return out.drop("_rank_task", "_rank_row", "_span_task", "_span_first", "_span_before",
                     *[f"_g{i}" for i in range(len(group_names))])
 

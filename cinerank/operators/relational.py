@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import exact_sum, genre_tokens, is_counted, round_half_up
+from cinerank.session import materialize
 
 
 # Largest key set that prefilter_by_keys broadcasts (8 bytes a key: ~16 MB).
@@ -101,11 +102,12 @@ def join_preaggregated(films: DataFrame, ratings: DataFrame) -> DataFrame:
 def join_back_average(ratings: DataFrame) -> DataFrame:
     """Counted rating rows, each with the mean of its film attached.
 
-    The mean comes from an aggregate joined back on movie_id rather than a
-    window over movie_id, which would put all rows of a hot film in one task.
+    The means are stored before they are joined.  Both sides of the join then come
+    straight from a scan, which lets Spark spread a hot film over several tasks; an
+    aggregate computed within the join's own stage would tie the film to one.
     """
     detail = counted_ratings(ratings)
-    means = detail.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
+    means = materialize(mean_ratings(ratings), "film_means")
     return (detail.join(means, "movie_id", "inner")
             .select("user_id", "movie_id", "rating", "timestamp", "avg_rating"))
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions import lossless_field
-from cinerank.operators.quality import load_reconciliation, quarantine_summary, rejected_lines
+from cinerank.operators.quality import (REJECT_COLUMNS, load_reconciliation, quarantine_summary,
+                                        rejected_lines)
 from cinerank.params import SearchParams
 from cinerank.plans.catalogue import newest, top_rated
 from cinerank.session import ensure_database, job_folder
@@ -38,21 +39,29 @@ def cast_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_quarantine(rejects: DataFrame, table: str) -> DataFrame:
-    """Append rejected lines to the quarantine table and return the appended rows."""
-    rejects.write.mode("append").format("parquet").saveAsTable(table)
-    return rejects
+    """Add rejected lines to the quarantine table, once for each delivered file, and return the table.
+
+    Every file has a partition of its own.  Quarantining a file again, say after a stop,
+    replaces its partition and leaves those of other files alone.
+    """
+    spark = rejects.sparkSession
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rejects.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, delivery string) USING parquet PARTITIONED BY (delivery)")
+    (rejects.withColumn("delivery", F.col("file_name")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").insertInto(table))
+    return spark.table(table)
 
 
 def reject_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unusable line with its source and first reason, appended to a
-    run-specific quarantine table."""
-    import uuid
+    """Every unusable line with its source and first reason, as the quarantine table has them.
 
+    The table keeps the lines of all deliveries; those of this one are returned.
+    """
     db = ensure_database(spark)
-    rejects = rejected_lines(tables.film_lines(spark, data_dir), tables.rating_lines(spark, data_dir))
-    table = f"{db}.quarantine_{uuid.uuid4().hex[:8]}"
-    append_quarantine(rejects, table)
-    return spark.table(table)
+    films, ratings = tables.film_lines(spark, data_dir), tables.rating_lines(spark, data_dir)
+    table = append_quarantine(rejected_lines(films, ratings), f"{db}.quarantine")
+    delivered = films.select("file_name").union(ratings.select("file_name")).distinct()
+    return table.join(delivered, table["delivery"] == delivered["file_name"], "left_semi").select(*REJECT_COLUMNS)
 
 
 def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +121,5 @@ def newest_from_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_text_lines(ordered.select("value"), path)
     back = read_text_lines(spark, path).filter(F.col("line") != "genre;title;year")
     parsed = back.select(F.from_csv("line", "genre string, title string, year int",
-                                    {"sep": ";", "quote": '"', "escape": '"'}).alias("r"))
+                                    read_options(";", False)).alias("r"))
     return parsed.select("r.*")

@@ -5,7 +5,9 @@ Load path: delivered lines -> typed landing tables (a surrogate key per film
 line, ratings as decimal(3,1)) -> mart with one row per rated film and genre
 (a film without genres keeps one row with a null genre) -> a SQL table
 function that filters and ranks the mart.  The mart is stored partitioned by
-genre, so a genre search reads only its partitions.
+genre, so a genre search reads only its partitions, and each row knows its place
+in its genre.  A search for all rows ranks them in spans of neighbouring places, so
+that no task ranks a whole genre.
 """
 
 from __future__ import annotations
@@ -15,28 +17,33 @@ from pyspark.sql import functions as F
 
 from cinerank.functions import release_year, strip_year, usable_genres
 from cinerank.functions.text import decimal_text
-from cinerank.operators.ranking import dense_ids, stable_ids, with_position
+from cinerank.operators.ranking import dense_ids, rank_all, with_position
 from cinerank.operators.relational import mean_ratings, rounded_mean_ratings
-from cinerank.session import ensure_database
+from cinerank.session import ensure_database, materialize
 from cinerank.sources import tables
 from cinerank.sources.lines import parse_film_lines, parse_rating_lines
+from cinerank.sources.published import publish_table
 
 MART_COLUMNS = ["mart_id", "movie_id", "title", "year", "genre", "avg_rating"]
 SEARCH_FUNCTION = "search_mart"
 
+# Places of a genre that one task ranks together.
+SPAN_PLACES = 100_000
+
 # The mart search: case-insensitive title pattern, inclusive year bounds (a
 # null year fails a given bound), a genre pattern whose first case-insensitive
 # match must span the genre, and the first n per genre.  Null or 0 = absent.
+# With n, each task keeps its first n rows of a genre.  Without n, a row's rank is
+# its number within its span plus the hits in earlier spans.  The half that the
+# argument rules out is dropped when the query is planned.
 SEARCH_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     regexp STRING DEFAULT NULL, year_from INT DEFAULT NULL, year_to INT DEFAULT NULL,
     genre_pattern STRING DEFAULT NULL, n INT DEFAULT NULL)
 RETURNS TABLE (genre STRING, title STRING, year INT, avg_rating DOUBLE, movie_id BIGINT, rank INT)
 RETURN
-  SELECT genre, title, year, avg_rating, movie_id, rank FROM (
-    SELECT genre, title, year, avg_rating, movie_id,
-           CAST(row_number() OVER (PARTITION BY genre
-                ORDER BY avg_rating DESC, year DESC NULLS LAST, title ASC, movie_id ASC) AS INT) AS rank
+  WITH hits AS (
+    SELECT genre, title, year, avg_rating, movie_id, place, span
     FROM {mart}
     WHERE genre IS NOT NULL
       AND (nullif(regexp, '') IS NULL OR regexp_like(title, concat('(?iu)', regexp)))
@@ -44,8 +51,24 @@ RETURN
       AND (nullif(year_to, 0) IS NULL OR year <= year_to)
       AND (genre_pattern IS NULL
            OR regexp_extract(genre, concat('(?iu)', genre_pattern), 0) = genre)
-  ) ranked
-  WHERE nullif(n, 0) IS NULL OR rank <= n
+  ),
+  first_rows AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY genre ORDER BY place) AS INT) AS rank FROM hits
+  ),
+  spans AS (
+    SELECT genre, span, coalesce(sum(count(*)) OVER (
+             PARTITION BY genre ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+    FROM hits GROUP BY genre, span
+  ),
+  numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY genre, span ORDER BY place) AS number FROM hits
+  )
+  SELECT genre, title, year, avg_rating, movie_id, rank FROM first_rows
+  WHERE nullif(n, 0) IS NOT NULL AND rank <= n
+  UNION ALL
+  SELECT numbered.genre, title, year, avg_rating, movie_id, CAST(earlier + number AS INT)
+  FROM numbered JOIN spans ON numbered.genre = spans.genre AND numbered.span = spans.span
+  WHERE nullif(n, 0) IS NULL
 """
 
 
@@ -59,22 +82,28 @@ def mart_rows(films: DataFrame, means: DataFrame) -> DataFrame:
                          "avg_rating")
 
 
+def ranked_mart(films: DataFrame, ratings: DataFrame, digits: int | None = 4) -> DataFrame:
+    """The mart with each row's ``place`` in its genre: best mean, then newest, then title.
+
+    One sort gives the places and the dense mart_id values.  Its order is total, so a
+    rerun over the same input gives the same table.
+    """
+    means = rounded_mean_ratings(ratings, digits) if digits is not None else mean_ratings(ratings)
+    order = [F.col("avg_rating").desc(), F.col("year").desc_nulls_last(), F.col("title").asc(), F.col("movie_id").asc()]
+    ranked = rank_all(mart_rows(films, means), ["genre"], order, "place", "long", position_col="mart_id")
+    return ranked.select(*MART_COLUMNS, "place")
+
+
 def build_mart(films: DataFrame, ratings: DataFrame, digits: int | None = 4) -> DataFrame:
     """The mart with dense mart_id values (means rounded to ``digits``, or exact)."""
-    means = rounded_mean_ratings(ratings, digits) if digits is not None else mean_ratings(ratings)
-    rows = mart_rows(films, means)
-    # Ids follow a fixed layout of (movie_id, genre), so a rerun over the same
-    # input gives the same table.
-    return stable_ids(rows, "mart_id", ["movie_id", "genre"]).select(*MART_COLUMNS)
+    return ranked_mart(films, ratings, digits).select(*MART_COLUMNS)
 
 
-def store_mart(mart: DataFrame, table: str) -> DataFrame:
-    """Replace the mart catalog table, partitioned by genre."""
-    spark = mart.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+def store_mart(ranked: DataFrame, table: str, span_places: int = SPAN_PLACES) -> DataFrame:
+    """Replace the mart catalog table by a ranked mart, partitioned by genre."""
+    rows = ranked.withColumn("span", F.floor(F.col("place") / span_places))
     # Few files per genre; Spark splits the genres that are too large for one task.
-    mart.hint("rebalance", "genre").write.format("parquet").partitionBy("genre").saveAsTable(table)
-    return spark.table(table).select(*MART_COLUMNS)
+    return publish_table(rows.hint("rebalance", "genre"), table, ["genre"]).select(*MART_COLUMNS)
 
 
 def register_search_function(spark: SparkSession, mart_table: str,
@@ -98,7 +127,7 @@ def search_mart(spark: SparkSession, regexp: str | None = None, year_from: int |
 def build_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart from films and ratings and store it as a catalog table."""
     db = ensure_database(spark)
-    mart = build_mart(tables.films(spark, data_dir), tables.film_ratings(spark, data_dir))
+    mart = ranked_mart(tables.films(spark, data_dir), tables.film_ratings(spark, data_dir))
     return store_mart(mart, f"{db}.mart")
 
 
@@ -144,26 +173,18 @@ def landing_films(film_lines: DataFrame) -> DataFrame:
                            F.col("title").alias("m_title"), F.col("genres").alias("m_genres"))
 
 
-def landing_ratings(rating_lines: DataFrame) -> DataFrame:
-    """(r_userid, r_movieid, r_rating decimal(3,1), r_timestamp) per well-formed rating line."""
-    parsed = parse_rating_lines(rating_lines)
+def landing_ratings(parsed: DataFrame) -> DataFrame:
+    """(r_userid, r_movieid, r_rating decimal(3,1), r_timestamp) of parsed rating lines."""
     return parsed.select(F.col("user_id").alias("r_userid"), F.col("movie_id").alias("r_movieid"),
                          F.col("rating").cast("decimal(3,1)").alias("r_rating"),
                          F.col("timestamp").alias("r_timestamp"))
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.format("parquet").saveAsTable(table)
-    return spark.table(table)
-
-
 def landing_load(spark: SparkSession, film_lines: DataFrame, rating_lines: DataFrame) -> DataFrame:
-    """Recreate both landing tables; return the film landing table."""
+    """Replace both landing tables; return the film landing table."""
     db = ensure_database(spark)
-    replace_table(landing_ratings(rating_lines), f"{db}.lnd_rating")
-    return replace_table(landing_films(film_lines), f"{db}.lnd_movie")
+    publish_table(landing_ratings(parse_rating_lines(rating_lines)), f"{db}.lnd_rating")
+    return publish_table(landing_films(film_lines), f"{db}.lnd_movie")
 
 
 def landing_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,13 +198,15 @@ def warehouse_load(spark: SparkSession, film_lines: DataFrame, rating_lines: Dat
     the film's well-formed ratings, rounded as in ``build_mart``.
     """
     db = ensure_database(spark)
-    landing_load(spark, film_lines, rating_lines)
+    # Landing and mart share one parse; the mart needs the ratings before they are rounded.
+    parsed = materialize(parse_rating_lines(rating_lines), "parsed_ratings")
+    publish_table(landing_ratings(parsed), f"{db}.lnd_rating")
+    publish_table(landing_films(film_lines), f"{db}.lnd_movie")
     films = spark.table(f"{db}.lnd_movie").groupBy("m_movieid").agg(
         F.min_by(F.struct("m_title", "m_genres"), F.col("m_id")).alias("_first"))
     films = films.select(F.col("m_movieid").alias("movie_id"), F.col("_first.m_title").alias("title"),
                          F.col("_first.m_genres").alias("genres"))
-    ratings = parse_rating_lines(rating_lines).select("movie_id", "rating")
-    mart = store_mart(build_mart(films, ratings), f"{db}.mart")
+    mart = store_mart(ranked_mart(films, parsed), f"{db}.mart")
     register_search_function(spark, f"{db}.mart")
     return mart
 
