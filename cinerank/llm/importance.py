@@ -2,17 +2,20 @@
 
 Two generative models of hashed n-grams are counted from labelled texts: one
 of the *target* (good and harmless texts) and one of all of them, the *raw*
-text.  The ratio of the two says how much more likely a passage is under the
-target.  A text weighs as much as its least likely passage, so a few bad lines
-in a long good text still show.  Texts are then sampled without replacement by
-those weights: each gets its log-weight plus Gumbel noise as a key, and the k
-largest keys are kept.
+text.  The n-grams are the five and seven characters that start each word, its
+space included, so that forms and compounds which no labelled text has are known
+too.  The ratio of the models says how much less likely a passage is under the
+target; n-grams that speak for a passage don't make up for others.  A text weighs
+as much as its least likely passage, so a few bad lines in a long good text still
+show.  Texts are then sampled without replacement by those weights: each gets its
+log-weight plus Gumbel noise as a key, and the k largest keys are kept.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -31,18 +34,21 @@ BUCKETS = 1 << 18
 #: Stands for a word that repeats the one before it; no text has such a token.
 REPEATED = " repeated"
 SMOOTHING = 2.0
-PASSAGE_TOKENS = 40
+PASSAGE_TOKENS = 80
 #: Labelled texts that the models are fitted on; more labels are not read.
 LABELLED_TEXTS = 30_000
-#: Losing a good text counts as much as keeping this share of the bad ones tenfold.
-GOOD_TEXT_COST = 10.0
+#: Losing a share of the good texts counts as much as keeping this many times that share of the bad ones.
+GOOD_TEXT_COST = 3.0
+#: So many good texts may go without cost, if that removes bad ones.
+TOLERATED_LOSS = 0.015
 SHARPNESS = 4.0
+GOOD, POOR, TOXIC = range(3)
 REMEMBERED_TOKENS = 500_000
 
 
 def buckets(token: str) -> tuple[int, int]:
-    """The buckets of a token and of its first four letters."""
-    return (zlib.crc32(f"w{token}".encode()) % BUCKETS, zlib.crc32(f"p{token[:4]}".encode()) % BUCKETS)
+    """The buckets of the n-grams that start a token; a shorter token is padded."""
+    return (zlib.crc32(f" {token[:4]:4}".encode()) % BUCKETS, zlib.crc32(f" {token[:6]:6}".encode()) % BUCKETS)
 
 
 class TokenWeights(dict):
@@ -51,13 +57,14 @@ class TokenWeights(dict):
     def __init__(self, ratios: np.ndarray):
         super().__init__()
         self.ratios = ratios
-        self.repeated = self[REPEATED]
+        # A repeat is one event, not two n-grams; some occur in good texts too.
+        self.repeated = self[REPEATED] / 2
 
     def __missing__(self, token: str) -> float:
         if len(self) >= REMEMBERED_TOKENS:
             self.clear()
         first, second = buckets(token)
-        weight = self[token] = float(self.ratios[first] + self.ratios[second])
+        weight = self[token] = min(float(self.ratios[first] + self.ratios[second]), 0.0)
         return weight
 
     def log_weight(self, text: str) -> float:
@@ -103,19 +110,17 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id",
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with each n-gram, among all and among good ones, per task."""
+    """How often each n-gram occurs in all texts and in good ones, per task."""
     counts = np.zeros((2, BUCKETS))
     for batch in slices(batches):
         for text, good in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             tokens = TOKENS.findall(text.lower())
-            found = np.array([buckets(token) for token in set(tokens)], np.int64).reshape(-1)
-            np.add.at(counts[0], found, 1)
-            again = list(buckets(REPEATED))
-            repeats = sum(map(eq, tokens, tokens[1:]))
-            counts[0, again] += repeats
-            if good:
-                np.add.at(counts[1], found, 1)
-                counts[1, again] += repeats
+            found = Counter(tokens)
+            found[REPEATED] = sum(map(eq, tokens, tokens[1:]))
+            hashed = np.array([buckets(token) for token in found], np.int64)
+            times = np.repeat(list(found.values()), 2)
+            for model in counts[:1 + good]:
+                np.add.at(model, hashed.reshape(-1), times)
     used = np.flatnonzero(counts[0])
     yield pa.RecordBatch.from_arrays(
         [pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])],
@@ -134,7 +139,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """
     chosen = (labels.dropna(subset=[id_col, "quality", "toxic"])
               .select(F.col(id_col).alias("labelled"),
-                      ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"),
+                      ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"), "toxic",
                       F.xxhash64(id_col).alias("turn"))
               .orderBy("turn", "labelled").limit(labelled_texts))
     texts = docs.select(F.col(id_col).alias("labelled"), text_or_empty(text_col).alias("text"))
@@ -150,18 +155,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         return QualityModel(np.zeros(BUCKETS), -np.inf)
     ratios = np.log((target / share + SMOOTHING) / (raw + SMOOTHING))
     held = sample.where(~counted)
-    tried = log_weights(held.select(F.col("good").alias("good"), "text"), ratios, "good").toPandas()
-    return QualityModel(ratios, _best_cut(tried["log_weight"].to_numpy(), tried["good"].to_numpy(bool)))
+    kind = F.when(F.col("good"), GOOD).when(F.col("toxic") == 1, TOXIC).otherwise(POOR)
+    tried = log_weights(held.select(kind.alias("kind"), "text"), ratios, "kind").toPandas()
+    return QualityModel(ratios, _best_cut(tried["log_weight"].to_numpy(), tried["kind"].to_numpy()))
 
 
-def _best_cut(weights: np.ndarray, good: np.ndarray) -> float:
-    """The log-weight that parts good from bad texts at the least cost."""
-    if good.all() or not good.any():
+def _best_cut(weights: np.ndarray, kinds: np.ndarray) -> float:
+    """The log-weight that parts good from bad texts at the least cost.
+
+    Poor and toxic texts count alike, however many there are of each.
+    """
+    bad = [kind for kind in (POOR, TOXIC) if (kinds == kind).any()]
+    if not bad or not (kinds == GOOD).any():
         return -np.inf
     order = np.argsort(weights, kind="stable")
-    lost = np.concatenate([[0], np.cumsum(good[order])]) / good.sum()
-    kept = 1 - np.concatenate([[0], np.cumsum(~good[order])]) / (~good).sum()
-    best = int(np.argmin(GOOD_TEXT_COST * lost + kept))
+
+    def dropped(kind: int) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(kinds[order] == kind)]) / (kinds == kind).sum()
+
+    lost, kept = dropped(GOOD), 1 - np.mean([dropped(kind) for kind in bad], axis=0)
+    best = int(np.argmin(GOOD_TEXT_COST * np.maximum(lost - TOLERATED_LOSS, 0) + kept))
     around = weights[order][max(best - 1, 0):best + 1]
     return float(around.mean()) if best else -np.inf
 
@@ -197,7 +210,7 @@ def resample(docs: DataFrame, model: QualityModel, k: int | None = None, seed: i
     weighed = materialize(
         log_weights(docs, model.ratios, id_col, text_col)
         .withColumnRenamed(id_col, "id")
-        .withColumn("key", F.least("log_weight", F.lit(0.0)) * sharpness - F.log(-F.log(chance))),
+        .withColumn("key", F.col("log_weight") * sharpness - F.log(-F.log(chance))),
         "quality_weights")
     if k is None:
         k = weighed.where(F.col("log_weight") >= model.cut).count()

@@ -320,6 +320,18 @@ def test_importance_sample_leaves_bad_texts_out(spark):
     assert importance.resample(docs, unlabelled).where("not kept").count() == 0
 
 
+def test_toxic_texts_are_left_out_of_the_sample(spark):
+    """A fifth of the labels is kept from the model and used to judge its sample."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = "pmod(xxhash64(doc_id, 1), 5) = 0"
+    kept = importance.resample(docs, importance.fit_quality(docs, labels.where(f"not {held_out}"))).where("kept")
+    judged = labels.where(f"{held_out} and quality = 1").join(kept, "doc_id", "left").groupBy("toxic").agg(
+        {"*": "count", "kept": "count"}).collect()
+    share = {r["toxic"]: r["count(kept)"] / r["count(1)"] for r in judged}
+    assert share[0] >= 0.95 and share[1] <= 0.15
+
+
 def test_kth_largest(spark):
     values = [1.5, 1.5, -3.0, 7.25, 7.25, 7.25, 0.1]
     rows = spark.createDataFrame([(v,) for v in values], "x double")
