@@ -109,7 +109,7 @@ class LanguageModel:
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without letters."""
         clean = letters(text)
-        if clean.isspace() or not self.languages:
+        if not self.languages or not any(map(str.isalpha, clean)):
             return UNKNOWN, 0.0
         used, values = features(clean, self.idf)
         chances = softmax(values @ self.weights[used] / self.temperature)

@@ -92,7 +92,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, id_col:
         store, path = open_folder(folder)
         store.create_dir(path, recursive=True)
         task = TaskContext.get()
-        name = f"tokens-{task.partitionId():05d}.bin"
+        name = f"tokens-{task.partitionId():010d}.bin"
         temporary = f"{path}/{name}.attempt-{task.taskAttemptId()}"
         total = 0
         with store.open_output_stream(temporary) as out:

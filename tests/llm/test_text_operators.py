@@ -124,9 +124,9 @@ def test_languages_of_held_out_texts(spark):
                                     "doc_id bigint, text string, lang string")
     model = language.fit_languages(learned)
     asked = odd_documents(spark, [(1, "This river and that house"), (2, "Dieser Fluss und das Haus"), (3, None),
-                                  (4, "12 !?"), (None, "the the")])
+                                  (4, "12 !?"), (5, "½ ² Ⅷ"), (None, "the the")])
     found = {r["doc_id"]: r for r in language.predict_languages(asked, model).collect()}
-    assert [found[i]["lang_pred"] for i in (1, 2, 3, 4, None)] == ["en", "de", "und", "und", "en"]
+    assert [found[i]["lang_pred"] for i in (1, 2, 3, 4, 5, None)] == ["en", "de", "und", "und", "und", "en"]
     assert all(0 <= r["score"] <= 1 for r in found.values())
     untaught = language.fit_languages(learned.where("false"))
     assert {r["lang_pred"] for r in language.predict_languages(asked, untaught).collect()} == {"und"}
