@@ -1,79 +1,130 @@
 """Range coder for token ids with mixed order-0 to order-2 predictions.
 
-Ids are coded in blocks that start from nothing, so each can be read alone.
-For every id three predictions are mixed: the id that last followed the two
-ids before it, the one that last followed the id before it, and the
-frequencies of id groups so far.  The better the first two have done of late,
-the larger their share of the code space.
-
-Blocks don't depend on each other, so numpy codes the n-th id of many blocks
-in one step.
+Ids are coded in blocks that don't depend on each other.  All blocks of a
+section start from its statistics: how often every id occurs and which id
+follows it most often.  For every id three predictions are mixed: the id that
+last followed the two ids before it in this block, the usual follower of the id
+before it, and the frequencies of single ids.  The first two get as much of the
+code space as their hits of late deserve, after a hit and after a miss apart.
+
+As blocks are independent, numpy codes the n-th id of many blocks in one step.
 """
 
 from __future__ import annotations
 
+import zlib
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 
 BLOCK_IDS = 8192
-#: The code space is TOTAL; a quarter, half or three quarters go to single ids.
-TOTAL_BITS, QUARTER = 22, 1 << 20
-GROUPS, GROUP_SLOTS = 256, 4096
-#: Group frequencies are renewed after so many ids of a block, then at every multiple of the last.
-RENEWALS = (16, 32, 64, 128, 256)
-ONE, TWO = 11, 12
+#: Single ids are predicted with shares of 4096, frequencies are kept as shares of 2 ** 20.
+SHARE_BITS, SLOT_BITS = 12, 20
+#: Limits of a prediction's share, so that any other id can still be coded.
+LEAST, MOST = 16, 3900
+#: Places for order-2 predictions of a block, and how many hits in a row are told apart.
+PLACE_BITS, RUNS = 12, 4
+
+
+@dataclass(frozen=True, eq=False)
+class Statistics:
+    """What all blocks of a section know from the start."""
+
+    ids: np.ndarray
+    #: Slots of each of these ids out of 2 ** SLOT_BITS, one at least.
+    slots: np.ndarray
+    #: The id that follows each of them most often.
+    followers: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> Statistics:
+        found, counts = np.unique(ids, return_counts=True)
+        slots = 1 + counts * ((1 << SLOT_BITS) - len(found)) // max(len(ids), 1)
+        slots[np.argsort(counts)[-1:]] += (1 << SLOT_BITS) - slots.sum()
+        pairs, often = np.unique(ids[:-1].astype(np.uint32) << 16 | ids[1:], return_counts=True)
+        pairs = pairs[np.argsort(often, kind="stable")]
+        follower = np.zeros(1 << 16, np.uint16)
+        follower[pairs >> 16] = pairs & 0xFFFF
+        return cls(found.astype("<u2"), slots.astype("<u4"), follower[found].astype("<u2"))
+
+    def to_bytes(self) -> bytes:
+        return zlib.compress(self.ids.tobytes() + self.followers.tobytes() + self.slots.tobytes())
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Statistics:
+        plain = zlib.decompress(data)
+        n = len(plain) // 8
+        return cls(np.frombuffer(plain, "<u2", n), np.frombuffer(plain, "<u4", n, 4 * n),
+                   np.frombuffer(plain, "<u2", n, 2 * n))
+
+    def by_id(self, values: np.ndarray) -> np.ndarray:
+        """A table of the values with a row for every possible id."""
+        table = np.zeros(1 << 16, np.int64)
+        table[self.ids] = values
+        return table
+
+    @cached_property
+    def size(self) -> np.ndarray:
+        return self.by_id(self.slots)
+
+    @cached_property
+    def begin(self) -> np.ndarray:
+        return self.by_id(np.cumsum(self.slots, dtype=np.int64) - self.slots)
+
+    @cached_property
+    def follower(self) -> np.ndarray:
+        return self.by_id(self.followers)
+
+    @cached_property
+    def id_at(self) -> np.ndarray:
+        """The id that owns each slot."""
+        return np.repeat(self.ids, self.slots)
 
 
 class Predictions:
     """What each of several blocks predicts next; all start equal."""
 
-    def __init__(self, blocks: int):
-        self.one = np.zeros(blocks << ONE, np.uint16)
-        self.two = np.zeros(blocks << TWO, np.uint16)
-        self.counts = np.zeros((blocks, GROUPS), np.int64)
-        self.hits = np.zeros(blocks, np.int64)
-        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+    def __init__(self, blocks: int, statistics: Statistics):
+        self.follower = statistics.follower
+        # One more than the id that came last, 0 for none.
+        self.seen = np.zeros(blocks << PLACE_BITS, np.int32)
+        self.two_share = np.full(blocks * RUNS * 2, 1000)
+        self.one_share = np.full(blocks * RUNS * 2, 1000)
+        self.run, self.last, self.before = np.zeros((3, blocks), np.int64)
         self.block = np.arange(blocks)
-        self.renew()
 
     def keep(self, blocks: int) -> None:
         """Go on with the first blocks only; the others have ended."""
-        self.hits, self.last, self.before = self.hits[:blocks], self.last[:blocks], self.before[:blocks]
+        self.run, self.last, self.before = self.run[:blocks], self.last[:blocks], self.before[:blocks]
         self.block = self.block[:blocks]
 
-    def renew(self) -> None:
-        """Divide the group slots by the counts so far; every group keeps one slot at least."""
-        total = self.counts.sum(axis=1, keepdims=True)
-        share = self.counts * (GROUP_SLOTS - GROUPS) // np.maximum(total, 1) + 1
-        share[:, 0] += GROUP_SLOTS - share.sum(axis=1)
-        begin = np.cumsum(share, axis=1) - share
-        starts = np.zeros((len(share), GROUP_SLOTS), np.uint8)
-        np.put_along_axis(starts, begin[:, 1:], 1, axis=1)
-        self.group_of = np.cumsum(starts, axis=1, dtype=np.uint8).reshape(-1)
-        self.share, self.begin = share.reshape(-1), begin.reshape(-1)
-
     def look(self) -> None:
-        """The single ids predicted now, and how the code space is divided."""
-        self.at_one = (self.block << ONE) + ((self.last * 40503 >> 4) & (1 << ONE) - 1)
-        self.at_two = (self.block << TWO) + ((self.last * 40503 + self.before * 30011 >> 3) & (1 << TWO) - 1)
-        self.by_one, self.by_two = self.one[self.at_one], self.two[self.at_two]
-        self.quarters = 1 + (self.hits > 1200) + (self.hits > 2600)
-        self.single = self.quarters * QUARTER
-        self.second = self.single * 3 >> 2
-
-    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        """Take in the ids that came."""
-        self.one[self.at_one] = ids
-        self.two[self.at_two] = ids
-        self.counts[self.block, ids >> 8] += 1
-        self.hits += (hit * 4096 - self.hits) >> 5
+        """The ids predicted now and their shares of the code space."""
+        self.place = (self.block << PLACE_BITS) + (
+            (self.last * 40503 + self.before * 30011 >> 3) & (1 << PLACE_BITS) - 1)
+        self.by_one = self.follower[self.last]
+        seen = self.seen[self.place]
+        self.by_two = np.where(seen > 0, seen - 1, self.by_one)
+        self.same = self.by_one == self.by_two
+        self.state = (self.block * RUNS + self.run) * 2 + self.same
+        self.second = self.two_share[self.state]
+        # Odd, so never nothing: a follower that comes after many misses must have its place.
+        first = (self.one_share[self.state] * (4096 - self.second) >> SHARE_BITS) | 1
+        self.single = self.second + np.where(self.same, 0, first)
+
+    def learn(self, ids: np.ndarray, two: np.ndarray) -> None:
+        """Take in the ids that came and whether order 2 predicted them."""
+        self.seen[self.place] = ids + 1
+        self.two_share[self.state] = np.clip(self.second + ((two * 4096 - self.second) >> 5), LEAST, MOST)
+        share = self.one_share[self.state]
+        moved = np.clip(share + (((ids == self.by_one) * 4096 - share) >> 5), LEAST, MOST)
+        self.one_share[self.state] = np.where(two, share, moved)
+        self.run = np.where(two, np.minimum(self.run + 1, RUNS - 1), 0)
         self.before, self.last = self.last, ids
 
 
-def _renews(step: int) -> bool:
-    return step in RENEWALS or step > 0 and step % RENEWALS[-1] == 0
-
-
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
+def encode_blocks(ids: np.ndarray, statistics: Statistics) -> list[bytes]:
     """Code ids (uint16) in blocks of BLOCK_IDS; the last one may be shorter."""
     blocks = -(-len(ids) // BLOCK_IDS)
     if not blocks:
@@ -82,8 +133,8 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     table.reshape(-1)[:len(ids)] = ids
     columns = np.ascontiguousarray(table.T)
     final = len(ids) - (blocks - 1) * BLOCK_IDS
-    model = Predictions(blocks)
-    words = np.zeros((blocks, BLOCK_IDS * 24 // 32 + 4), np.uint32)
+    model = Predictions(blocks, statistics)
+    words = np.zeros((blocks, BLOCK_IDS + 4), np.uint32)
     ends = np.zeros(blocks, np.int64)
     all_low, all_span = np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
     low, span, end = all_low, all_span, ends
@@ -91,18 +142,15 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         if step == final and blocks > 1:
             low, span, end = low[:-1], span[:-1], end[:-1]
             model.keep(blocks - 1)
-        if _renews(step):
-            model.renew()
         came = columns[step, :len(low)].astype(np.int64)
         model.look()
-        two, one = came == model.by_two, came == model.by_one
-        group = (model.block << 8) + (came >> 8)
-        share, free = model.share[group], 4 - model.quarters
-        begin = model.single + free * ((model.begin[group] << 8) + (came & 255) * share)
-        begin = np.where(two, 0, np.where(one, model.second, begin)).astype(np.uint64)
-        size = np.where(two, model.second, np.where(one, model.single - model.second, free * share))
-        unit = span >> TOTAL_BITS
-        added = begin * unit
+        two = came == model.by_two
+        one = came == model.by_one
+        unit = span >> SHARE_BITS
+        used = model.single.astype(np.uint64) * unit
+        slot = (span - used) >> SLOT_BITS
+        added = np.where(two, 0, np.where(one, model.second.astype(np.uint64) * unit,
+                                          used + statistics.begin[came].astype(np.uint64) * slot))
         low += added
         for block in np.flatnonzero(low < added):  # a carry into what is written
             at = end[block] - 1
@@ -110,19 +158,21 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
             while not words[block, at]:
                 at -= 1
                 words[block, at] += 1
-        span[:] = size.astype(np.uint64) * unit
+        span[:] = np.where(two, model.second.astype(np.uint64) * unit,
+                           np.where(one, (model.single - model.second).astype(np.uint64) * unit,
+                                    statistics.size[came].astype(np.uint64) * slot))
         full = np.flatnonzero(span < 1 << 32)
         words[full, end[full]] = low[full] >> 32
         end[full] += 1
         low[full] <<= 32
         span[full] <<= 32
-        model.learn(came, two | one)
+        model.learn(came, two)
     words[np.arange(blocks), ends] = all_low >> 32
     words[np.arange(blocks), ends + 1] = all_low & 0xFFFFFFFF
     return [row[:n + 2].astype("<u4").tobytes() for row, n in zip(words, ends)]
 
 
-def decode_blocks(coded: list[bytes], total: int) -> np.ndarray:
+def decode_blocks(coded: list[bytes], total: int, statistics: Statistics) -> np.ndarray:
     """The ``total`` ids of consecutive blocks, of which only the last may be shorter."""
     blocks = len(coded)
     if not blocks:
@@ -132,35 +182,27 @@ def decode_blocks(coded: list[bytes], total: int) -> np.ndarray:
         row[:len(data) // 4] = np.frombuffer(data, "<u4")
     final = total - (blocks - 1) * BLOCK_IDS
     columns = np.zeros((BLOCK_IDS, blocks), np.uint16)
-    model = Predictions(blocks)
+    model = Predictions(blocks, statistics)
     code, span = words[:, 0] << 32 | words[:, 1], np.full(blocks, 2 ** 64 - 1, np.uint64)
     end = np.full(blocks, 2)
     for step in range(BLOCK_IDS if blocks > 1 else final):
         if step == final and blocks > 1:
             code, span, end = code[:-1], span[:-1], end[:-1]
             model.keep(blocks - 1)
-        if _renews(step):
-            model.renew()
         model.look()
-        unit = span >> TOTAL_BITS
-        value = np.minimum(code // unit, (1 << TOTAL_BITS) - 1).view(np.int64)
-        two = value < model.second
-        one = ~two & (value < model.single)
-        free = 4 - model.quarters
-        place = np.maximum(value - model.single, 0) // free
-        group = model.group_of[model.block * GROUP_SLOTS + (place >> 8)].astype(np.int64)
-        at = (model.block << 8) + group
-        share, start = model.share[at], model.begin[at] << 8
-        inside = (place - start) // share
-        came = np.where(two, model.by_two, np.where(one, model.by_one, group << 8 | inside)).astype(np.int64)
-        begin = np.where(two, 0, np.where(one, model.second, model.single + free * (start + inside * share)))
-        size = np.where(two, model.second, np.where(one, model.single - model.second, free * share))
-        code -= begin.astype(np.uint64) * unit
-        span = size.astype(np.uint64) * unit
+        unit = span >> SHARE_BITS
+        second, used = model.second.astype(np.uint64) * unit, model.single.astype(np.uint64) * unit
+        two, one = code < second, code < used
+        slot = (span - used) >> SLOT_BITS
+        place = np.where(one, 0, code - used) // slot
+        came = np.where(two, model.by_two, np.where(
+            one, model.by_one, statistics.id_at[place.view(np.int64)]))
+        code -= np.where(two, 0, np.where(one, second, used + statistics.begin[came].astype(np.uint64) * slot))
+        span = np.where(two, second, np.where(one, used - second, statistics.size[came].astype(np.uint64) * slot))
         full = np.flatnonzero(span < 1 << 32)
         code[full] = code[full] << 32 | words[full, end[full]]
         end[full] += 1
         span[full] <<= 32
         columns[step, :len(came)] = came
-        model.learn(came, two | one | (came == model.by_one))
+        model.learn(came, two)
     return columns.T.reshape(-1)[:total]

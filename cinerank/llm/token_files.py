@@ -5,6 +5,8 @@ a row of sections, each holding whole documents:
 
     4 bytes   length of the index, little-endian like all numbers
     index     Arrow stream with doc_id and n_tokens of the section's documents
+    4 bytes   length of the statistics
+    statistics  from which all blocks of the section start, see ``id_coder``
     4 bytes   number of blocks
     12 bytes  per block: its ids, their CRC-32 and its coded bytes' length
     blocks    coded ids, see ``id_coder``
@@ -30,7 +32,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from cinerank.llm.batches import a_task_each, open_folder, slices, text_or_empty
-from cinerank.llm.id_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from cinerank.llm.id_coder import BLOCK_IDS, Statistics, decode_blocks, encode_blocks
 from cinerank.session import materialize, run_folder
 
 END_ID = 1
@@ -122,21 +124,24 @@ def section(doc_ids: list[int | None], parts: list[bytes]) -> bytes:
         writer.write_batch(index)
     head = sink.getvalue().to_pybytes()
     ids = np.frombuffer(b"".join(parts), "<u2")
-    coded = encode_blocks(ids)
+    statistics = Statistics.of(ids)
+    known = statistics.to_bytes()
+    coded = encode_blocks(ids, statistics)
     blocks = [ids[i:i + BLOCK_IDS] for i in range(0, len(ids), BLOCK_IDS)]
     table = np.array([(len(b), zlib.crc32(b.tobytes()), len(c)) for b, c in zip(blocks, coded)], "<u4")
-    return b"".join([len(head).to_bytes(4, "little"), head, len(coded).to_bytes(4, "little"),
-                     table.tobytes(), *coded])
+    return b"".join([len(head).to_bytes(4, "little"), head, len(known).to_bytes(4, "little"), known,
+                     len(coded).to_bytes(4, "little"), table.tobytes(), *coded])
 
 
 def read_sections(stream) -> Iterator[tuple[list[int | None], list[int], np.ndarray]]:
     """Document ids, their numbers of tokens and all their ids, section by section."""
     while size := stream.read(4):
         index = pa.ipc.open_stream(stream.read(int.from_bytes(size, "little"))).read_all()
+        statistics = Statistics.from_bytes(stream.read(int.from_bytes(stream.read(4), "little")))
         blocks = int.from_bytes(stream.read(4), "little")
         table = np.frombuffer(stream.read(12 * blocks), "<u4").reshape(-1, 3)
         coded = [stream.read(int(length)) for length in table[:, 2]]
-        ids = decode_blocks(coded, int(table[:, 0].sum()))
+        ids = decode_blocks(coded, int(table[:, 0].sum()), statistics)
         for at, check in enumerate(table[:, 1]):
             if zlib.crc32(ids[at * BLOCK_IDS:(at + 1) * BLOCK_IDS].tobytes()) != check:
                 raise ValueError(f"damaged block {at}")

@@ -263,7 +263,27 @@ def test_id_coder_round_trips():
     for n in (0, 1, 300, id_coder.BLOCK_IDS + 1, 2 * id_coder.BLOCK_IDS):
         for ids in (chosen.integers(0, 1 << 16, n), chosen.integers(0, 9, n), np.full(n, 65535)):
             ids = ids.astype(np.uint16)
-            assert (id_coder.decode_blocks(id_coder.encode_blocks(ids), n) == ids).all()
+            assert (_through_coder(ids)[0] == ids).all()
+
+
+def _through_coder(ids):
+    """Ids after coding and decoding, and the bytes in between."""
+    known = id_coder.Statistics.of(ids)
+    coded = id_coder.encode_blocks(ids, known)
+    read = id_coder.Statistics.from_bytes(known.to_bytes())
+    return id_coder.decode_blocks(coded, len(ids), read), sum(map(len, coded)) + len(known.to_bytes())
+
+
+def test_coded_ids_are_smaller_than_their_entropy():
+    """Ids of uneven frequency with fixed phrases among them, each now and then broken off."""
+    chosen = np.random.default_rng(3)
+    phrases = [chosen.zipf(1.3, 40) % 3000 for _ in range(40)]
+    parts = [np.concatenate([phrases[i][:cut], chosen.zipf(1.3, 30) % 3000])
+             for i, cut in zip(chosen.integers(0, 40, 9000), chosen.integers(1, 41, 9000))]
+    ids = np.concatenate(parts).astype(np.uint16)
+    back, size = _through_coder(ids)
+    shares = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert (back == ids).all() and size * 8 < -(shares * np.log2(shares)).sum() * len(ids)
 
 
 def test_token_files_hold_every_document(spark, tmp_path):
