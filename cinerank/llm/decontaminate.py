@@ -13,6 +13,7 @@ answer, its closing sentence.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,8 +31,10 @@ SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 #: Passages compared in one pass; larger benchmarks take several passes, so
 #: vocabulary and latent spaces stay small enough to send to every task.
 PASSAGES_PER_PASS = 2500
-#: Passages that share a latent space, which has a dimension for each of them.
+#: Passages that share a latent space, which is fitted in a task of its own.
 PASSAGES_PER_SPACE = 256
+#: Dimensions that add less than this to every passage are left out of a latent space.
+LEAST_SINGULAR_VALUE = 1e-5
 PASSAGE_WORDS = 56
 WINDOW_WORDS = 112
 WINDOW_STEP = 24
@@ -126,12 +129,16 @@ def document_counts(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[np.nd
 
 
 def latent_basis(table: np.ndarray, steps: int = 1) -> np.ndarray:
-    """Right singular vectors (terms x rank) that span all rows, by randomised subspace iteration."""
+    """Right singular vectors (terms x rank) that span all rows, by randomised subspace iteration.
+
+    Rows of unit length that repeat or combine others add no dimension.
+    """
     sketch = np.random.default_rng(7).standard_normal((len(table), min(table.shape)))
     basis = np.linalg.qr(table.T @ sketch)[0]
     for _ in range(steps):
         basis = np.linalg.qr(table.T @ (table @ basis))[0]
-    return basis
+    _, values, directions = np.linalg.svd(table @ basis, full_matrices=False)
+    return basis @ directions[values > LEAST_SINGULAR_VALUE].T
 
 
 @dataclass(frozen=True, eq=False)
@@ -162,10 +169,15 @@ class Space:
         if not near.any():
             return []
         # No order of the words can cover more than the passage's words that are there at all.
-        held = there @ self.shares[rows]
-        near &= held >= COVERED_WITH_ANSWER - 1e-4
-        near &= (held >= COVERED - 1e-4) | (there @ self.answers[rows] >= 1 - 1e-4)
-        window, number = np.nonzero(near)
+        some = np.flatnonzero(near.any(axis=0))
+        parts = np.ix_(rows, some)
+        held = there @ self.shares[parts]
+        likely = near[:, some] & (held >= COVERED_WITH_ANSWER - 1e-4)
+        likely &= (held >= COVERED - 1e-4) | (there @ self.answers[parts] >= 1 - 1e-4)
+        window, number = np.nonzero(likely)
+        if not len(window):
+            return []
+        number = some[number]
         lengths = np.linalg.norm(windows[window], axis=1) * np.linalg.norm(self.targets[:, number], axis=0)
         cosines = np.minimum(scores[window, number] / lengths, 1)
         return list(zip(window.tolist(), number.tolist(), cosines.tolist()))
@@ -246,8 +258,24 @@ def _retriever(texts: DataFrame, items: list[tuple[int, str]]) -> Retriever | No
         return None
     counts, total = document_counts(texts, vocabulary)
     idf = np.log((total + 1) / (counts + 1)) + 1
-    return Retriever(vocabulary, [fit_space(passages[i:i + PASSAGES_PER_SPACE], vocabulary, idf)
-                                  for i in range(0, len(passages), PASSAGES_PER_SPACE)])
+    return Retriever(vocabulary, fit_spaces(texts.sparkSession, passages, vocabulary, idf))
+
+
+def fit_spaces(spark: SparkSession, passages: list[Passage], vocabulary: dict[str, int],
+               idf: np.ndarray) -> list[Space]:
+    """Latent spaces for all passages, one Spark task for each space."""
+    known = spark.sparkContext.broadcast((vocabulary, idf))
+    groups = [(i, pickle.dumps(passages[i:i + PASSAGES_PER_SPACE]))
+              for i in range(0, len(passages), PASSAGES_PER_SPACE)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch.column("passages").to_pylist():
+                yield pa.RecordBatch.from_pydict({"space": [pickle.dumps(fit_space(pickle.loads(group), *known.value))]})
+
+    fitted = (spark.createDataFrame(groups, "first int, passages binary")
+              .repartitionByRange(len(groups), "first").mapInArrow(run, "space binary"))
+    return [pickle.loads(row["space"]) for row in fitted.collect()]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
