@@ -48,7 +48,15 @@ FURTHER_TEMPLATES = (
     Template("agpl", "licensed under the gnu affero general public license",
              "gnu affero general public license"),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0",
-             "mozilla public license"),
+             "mozilla public license v 2 0"),
+    Template("mpl-2", "subject to the terms of the mozilla public license version 2 0",
+             "mozilla public license version 2 0"),
+    Template("mpl-1.1", "subject to the mozilla public license version 1 1",
+             "mozilla public license version 1 1"),
+    Template("boost", "distributed under the boost software license version 1 0",
+             "boost software license version 1 0"),
+    Template("ofl", "licensed under the sil open font license version 1 1", "sil open font license"),
+    Template("unicode", "unicode license agreement data files and software", "unicode license"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification",
              "redistribution and use in source and binary forms"),
     Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
@@ -70,7 +78,8 @@ class Notice:
 _GNU = "general public license as published by the free software foundation either version"
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
-                  " and associated documentation files", ("permission is hereby granted", "free of charge")),
+                  " and associated documentation files",
+           ("permission is hereby granted", "of this software and associated documentation files")),
     Notice("mit", "the above copyright notice and this permission notice shall be included in all copies or"
                   " substantial portions of the software", ("this permission notice shall be included",)),
     Notice("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of"
@@ -85,6 +94,13 @@ NOTICES = (
            ("creative commons attribution noncommercial",)),
     Notice("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license",
            ("creative commons attribution sharealike",)),
+    Notice("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the"
+                    " software and accompanying documentation covered by this license",
+           ("any person or organization obtaining a copy", "covered by this license")),
+    Notice("ofl", "permission is hereby granted free of charge to any person obtaining a copy of the font software to"
+                  " use study copy merge embed modify redistribute", ("a copy of the font software",)),
+    Notice("unicode", "permission is hereby granted free of charge to any person obtaining a copy of the unicode data"
+                      " files and any associated documentation", ("data files and any associated documentation",)),
     Notice("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse"
                   " or promote products derived from this software", ("endorse or promote products derived",)),
 )
@@ -174,14 +190,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     looked_up = split.select("id", "words", F.expr(f"""
         if(size(words) = 0, array(),
            filter(sequence(0, greatest(size(words) - 1, 0)), i -> get(words, i) in ({listed})))""").alias("hits"))
-    starts = {t.label: f"starts_{i}" for i, t in enumerate(templates)}
+    starts = {t: f"starts_{i}" for i, t in enumerate(templates)}
     shares = {f"share_{i}": notice for i, notice in enumerate(NOTICES)}
-    placed = looked_up.select("id", "words", *[_starts(t, rarity).alias(starts[t.label]) for t in templates],
+    placed = looked_up.select("id", "words", *[_starts(t, rarity).alias(starts[t]) for t in templates],
                               *[_notice_share(notice, rarity).alias(name) for name, notice in shares.items()])
-    base = F.concat(*[starts[t.label] for t in BASE_TEMPLATES])
+    base = F.concat(*[starts[t] for t in BASE_TEMPLATES])
 
     def found(among: tuple[Template, ...], noticed: dict[str, Notice]) -> Column:
-        labels = [F.when(F.size(starts[t.label]) > 0, F.lit(t.label)) for t in among]
+        labels = [F.when(F.size(starts[t]) > 0, F.lit(t.label)) for t in among]
         labels += [F.when(F.col(name) > 0, F.lit(notice.label)) for name, notice in noticed.items()]
         return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))), ",")
 
@@ -193,7 +209,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.array_max(base).cast("long").alias("last_word"),
         found(BASE_TEMPLATES, {}).alias("base_labels"),
         found(templates, shares).alias("labels"),
-        F.greatest(*[_agreement(t, starts[t.label]) for t in templates], *shares).alias("score"))
+        F.greatest(*[_agreement(t, starts[t]) for t in templates], *shares).alias("score"))
 
 
 def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,6 +172,36 @@ def test_every_item_of_a_large_benchmark_is_found(spark):
     assert bag(found.select("doc_id", "item_id").collect()) == Counter((i // 10 * 10, i) for i, _ in items)
 
 
+def test_leaks_equal_those_of_a_search_of_every_place(spark):
+    """Texts made up for the test: items with words left out, replaced or moved, among others of the same words."""
+    chosen = random.Random(11)
+    words = ["".join(chosen.choices("abcdefghij", k=4)) for _ in range(300)]
+    items = [(i, f"{' '.join(chosen.choices(words, k=20))}. {' '.join(chosen.choices(words, k=6))}.") for i in range(30)]
+
+    def edited(text):
+        share = chosen.choice((0, 0.1, 0.3, 0.5, 0.7))
+        return " ".join(chosen.choice(words) if chosen.random() < share else w for w in text.split()
+                        if chosen.random() > share / 3)
+
+    docs = [(i, " ".join([*chosen.choices(words, k=9), edited(items[i % 30][1]), *chosen.choices(words, k=9)]))
+            for i in range(240)]
+    found = decontaminate.find_leaks(odd_documents(spark, docs),
+                                     spark.createDataFrame(items, "item_id bigint, text string"))
+    passages = decontaminate.cut_passages(items)
+    # These texts fit into one window, so each is compared whole with every passage.
+    expected = {(doc, p.item) for doc, text in docs for p in passages
+                if decontaminate.confirmed(p, decontaminate.WORDS.findall(text))}
+    assert 60 < len(expected) < 240
+    assert bag(found.select("doc_id", "item_id").collect()) == Counter(expected)
+
+
+def test_repeated_items_share_dimensions():
+    table = np.random.default_rng(1).random((5, 40))
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    basis = decontaminate.latent_basis(np.concatenate([table] * 3))
+    assert basis.shape == (40, 5) and np.allclose(table @ basis @ basis.T, table)
+
+
 def test_common_subsequence_equals_the_table_method():
     chosen = random.Random(4)
     for _ in range(200):
@@ -231,6 +261,22 @@ def test_notices_of_source_files_are_labelled(spark):
     assert {r["n_base"] for r in found.values()} == {0} and {r["base_labels"] for r in found.values()} == {""}
 
 
+def test_similar_licences_are_told_apart(spark):
+    """Openings of licences that share most of their words with another one."""
+    granted = "Permission is hereby granted, free of charge, to any person "
+    rows = [(1, granted + "or organization\nobtaining a copy of the software and accompanying documentation covered by"
+                " this license (the \"Software\") to use, reproduce, display, distribute"),
+            (2, granted + "obtaining\na copy of the Font Software, to use, study, copy, merge, embed, modify,"
+                "\nredistribute, and sell modified and unmodified copies of the Font Software"),
+            (3, granted + "obtaining a copy of the Unicode data files and any associated documentation"),
+            (4, granted + "obtaining a copy of data files and any associated documentation (the \"Data Files\")"),
+            (5, "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+            (6, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+            (7, "Mozilla Public License Version 2.0")]
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(odd_documents(spark, rows)).collect()}
+    assert [found[i] for i in range(1, 8)] == ["boost", "ofl", "unicode", "unicode", "mpl-1.1", "mpl-2", "mpl-2"]
+
+
 # -- chat ----------------------------------------------------------------------
 
 def test_turns_read_back_identically():
