@@ -166,8 +166,10 @@ def token_positions(films: DataFrame) -> DataFrame:
     k = F.length("genres") - F.length(F.replace("genres", F.lit("|"), F.lit(""))) + 1
     lists = films.filter(F.col("genres").isNotNull()).select(
         "movie_id", "genres", k.cast("int").alias("k"))
-    counts = lists.select("k").distinct()
-    longest = longest_genre_list(films)
+    # One scan for the few distinct counts, one for the join.
+    found = [row["k"] for row in lists.select("k").distinct().collect()]
+    longest = max(found, default=0)
+    counts = films.sparkSession.createDataFrame([(n,) for n in found], "k int")
     series = number_series(films, longest)
     pairs = counts.join(series, F.col("n") <= F.col("k"), "inner").select("k", "n")
     # Few distinct k values hold all films, so a shuffle join on k would put

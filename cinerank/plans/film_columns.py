@@ -166,9 +166,15 @@ def filter_genre_regex_job(spark: SparkSession, data_dir: str,
 
 def filter_genre_mentioned_job(spark: SparkSession, data_dir: str,
                                text: str | None = "Action, Comedy;War") -> DataFrame:
-    """(movie_id, genre) rows whose genre, as a pattern, occurs in the text."""
-    return (_genre_rows(_films(spark, data_dir)).filter(genre_mentioned(text))
-            .select("movie_id", "genre"))
+    """(movie_id, genre) rows whose genre, as a pattern, occurs in the text.
+
+    Each distinct genre is tried once.
+    """
+    rows = _genre_rows(_films(spark, data_dir)).select("movie_id", "genre")
+    if text is None:
+        return rows
+    return rows.join(rows.select("genre").distinct().filter(genre_mentioned(text)), "genre", "left_semi").select(
+        "movie_id", "genre")
 
 
 def filter_incomplete_job(spark: SparkSession, data_dir: str) -> DataFrame:
