@@ -7,7 +7,7 @@ winner, so a change that arrives after a newer one for the same pair can
 never override it.  ``foreachBatch`` then applies those winners to the stored
 table.
 
-The stored table is partitioned by a hash bucket of the pair, with about five
+The stored table is partitioned by a hash bucket of the pair, with about two
 million rows a bucket; a batch rewrites only the buckets its pairs fall in
 (staged first, then swapped in with dynamic partition overwrite).  Applying a winner twice gives the same
 rows, so a replayed batch after a restart leaves the table unchanged.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank import schemas
-from cinerank.operators.merge import PAIR, apply_winners, valid_changes
+from cinerank.operators.merge import BROADCAST_PAIRS_MAX, PAIR, apply_winners, valid_changes
 from cinerank.plans.changes import MERGED_RATINGS_DUCKDB
 from cinerank.session import run_folder
 from cinerank.sources import tables
@@ -27,8 +27,13 @@ from cinerank.streaming.common import feed, path_exists, run_available, table_fe
 
 # Rows per pair bucket the stored table aims at; the bucket count follows the
 # starting table's size, so one bucket stays a modest rewrite at any scale.
-ROWS_PER_BUCKET = 5_000_000
+ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 16
+# Changed pairs that are merged together.  They stay below the limit up to which they are
+# broadcast, so that the stored ratings need no shuffle.
+CHANGES_PER_TURN = BROADCAST_PAIRS_MAX * 9 // 10
+# Each batch adds a file to the buckets that it touches; after so many they are joined.
+BATCHES_PER_COMPACTION = 10
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "timestamp"]
 MARKER_TYPES = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "double"),
                 ("timestamp", "string")]
@@ -72,30 +77,34 @@ def merge_stream(spark: SparkSession, changes: DataFrame, table_path: str, stagi
         .select(*PAIR, "_w.op", "_w.rating", "_w.changed_at", "_w.change_id"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stage = f"{staging}/batch={batch_id}"
-        # A stop while buckets are swapped in may have removed some of them, so a
-        # replay must not read the table again: the finished stage has all rows.
-        if path_exists(spark, f"{stage}/_SUCCESS"):
-            # The batch is still read through, which brings the state up to date.
-            batch.write.format("noop").mode("append").save()
-        else:
-            stage_batch(batch, stage)
-        (spark.read.parquet(stage).repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
-
-    def stage_batch(batch: DataFrame, stage: str) -> None:
-        batch = batch.withColumn("bucket", _bucket(buckets)).persist()
-        touched = batch.select("bucket").distinct()
-        current = (spark.read.parquet(table_path).filter(F.col("user_id").isNotNull())
-                   .join(touched, "bucket", "left_semi"))
+        batch = batch.withColumn("bucket", _bucket(buckets)).repartition("bucket").persist()
+        # Buckets are merged in turns, each with so few changes that they can be broadcast.
+        turns = min(buckets, -(-batch.count() // CHANGES_PER_TURN))
+        for turn in range(turns):
+            in_turn = F.col("bucket") % turns == turn
+            stage = f"{staging}/batch={batch_id}/turn={turn}-of-{turns}"
+            # A stop while buckets are swapped in may have removed some of them, so a
+            # replay must not read the table again: the finished stage has all rows.
+            if not path_exists(spark, f"{stage}/_SUCCESS"):
+                merged_buckets(batch.where(in_turn), in_turn).write.mode("overwrite").partitionBy("bucket").parquet(stage)
+            rows = spark.read.parquet(stage)
+            # Rows are staged by bucket and stay where they are; now and then a bucket's files become one.
+            if batch_id % BATCHES_PER_COMPACTION == BATCHES_PER_COMPACTION - 1:
+                rows = rows.repartition("bucket")
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+             .parquet(table_path))
+        batch.unpersist()
+
+    def merged_buckets(batch: DataFrame, in_turn: F.Column) -> DataFrame:
+        """All rows of the buckets that the changes touch."""
+        current = (spark.read.parquet(table_path).where(in_turn & F.col("user_id").isNotNull())
+                   .join(F.broadcast(batch.select("bucket").distinct()), "bucket", "left_semi"))
         merged = apply_winners(current.select(*RATING_COLUMNS), batch).withColumn("bucket", _bucket(buckets))
-        # A bucket left without rows keeps one marker row (null ids), so that
-        # the partition overwrite still replaces its old rows.
-        markers = touched.join(merged.select("bucket").distinct(), "bucket", "left_anti").select(
+        # A delete leaves a marker row (null ids), so that the partition overwrite also
+        # replaces the old rows of a bucket that has no others now.
+        markers = batch.where("op = 'delete'").select(
             *[F.lit(None).cast(t).alias(c) for c, t in MARKER_TYPES], "bucket")
-        merged = merged.unionByName(markers)
-        merged.write.mode("overwrite").parquet(stage)
-        batch.unpersist()
+        return merged.unionByName(markers)
 
     run_available(winners.writeStream.outputMode("update").foreachBatch(apply_batch), checkpoint)
 
