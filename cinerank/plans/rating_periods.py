@@ -24,17 +24,21 @@ def split_current(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     ties going to the higher rating.  Rows set aside carry the reason
     ``bad_rating`` or ``superseded``; together both parts hold each input row once.
     """
-    rows = ratings.select(*PAIR, "rating", "timestamp", event_time().alias("rated_at"),
-                          F.coalesce(is_counted(), F.lit(False)).alias("counted"),
-                          F.monotonically_increasing_id().alias("row_id"))
-    # Stored once, so that both parts see the same row ids.
-    rows = materialize(rows, "numbered_ratings")
-    latest = rows.where("counted").groupBy(*PAIR).agg(
-        F.max(F.struct("rated_at", "rating", "timestamp", "row_id")).alias("latest"))
-    current = latest.select(*PAIR, "latest.rating", "latest.rated_at")
-    set_aside = rows.join(latest.select("latest.row_id"), "row_id", "left_anti").select(
-        *PAIR, "rating", "timestamp",
-        F.when(F.col("counted"), "superseded").otherwise("bad_rating").alias("reason"))
+    counted = ratings.where(is_counted()).select(*PAIR, "rating", "timestamp", event_time().alias("rated_at"))
+    current = counted.groupBy(*PAIR).agg(F.max(F.struct("rated_at", "rating")).alias("latest")).select(
+        *PAIR, "latest.rating", "latest.rated_at")
+
+    # Only pairs with several ratings have any to set aside, so only their rows get an id.
+    repeated = counted.groupBy(*PAIR).agg(F.count("*").alias("times")).where("times > 1").select(
+        *[F.col(c).alias(f"repeated_{c}") for c in PAIR])
+    same_pair = [F.col(c).eqNullSafe(F.col(f"repeated_{c}")) for c in PAIR]
+    rows = materialize(counted.drop("rated_at").join(repeated, same_pair, "left_semi").withColumns(
+        {"rated_at": event_time(), "row_id": F.monotonically_increasing_id()}), "repeated_ratings")
+    latest = rows.groupBy(*PAIR).agg(F.max(F.struct("rated_at", "rating", "timestamp", "row_id")).alias("latest"))
+    superseded = rows.join(latest.select("latest.row_id"), "row_id", "left_anti")
+    bad = ratings.where(~F.coalesce(is_counted(), F.lit(False)))
+    set_aside = superseded.select(*PAIR, "rating", "timestamp", F.lit("superseded").alias("reason")).unionByName(
+        bad.select(*PAIR, "rating", "timestamp", F.lit("bad_rating").alias("reason")))
     return current, set_aside
 
 
