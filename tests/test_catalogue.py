@@ -434,3 +434,15 @@ def test_batch_search_on_saved_searches_matches_one_by_one(spark, sf001):
         expected += brute_force_search(films, ratings, req)
     answered = {r[0] for r in expected}
     assert sorted(r for r in got if r[0] in answered) == sorted(expected)
+
+
+def test_batch_search_ranks_across_blocks_without_shuffling_answers(spark, sf001):
+    from cinerank.sources import tables
+
+    given = tables.films(spark, sf001), tables.film_ratings(spark, sf001), tables.film_searches(spark, sf001)
+    whole = batch_search(*given)
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("MapInArrow")
+    # Few films and requests at a time, so that ranks go on from one block to the next.
+    pieces = batch_search(*given, places_together=150, requests_together=30)
+    assert sorted(map(tuple, pieces.collect())) == sorted(map(tuple, whole.collect()))
