@@ -1,13 +1,15 @@
 """Range coder for token ids with mixed order-0 to order-2 predictions.
 
 Ids are coded in blocks that don't depend on each other.  All blocks of a
-section start from its statistics: how often every id occurs and which id
-follows it most often.  For every id three predictions are mixed: the id that
-last followed the two ids before it in this block, the usual follower of the id
-before it, and the frequencies of single ids.  The first two get as much of the
-code space as their hits of late deserve, after a hit and after a miss apart.
+section start from its statistics: how often every id occurs, which id follows
+it most often and how surely.  For every id three predictions are mixed: the id
+that last followed the two ids before it in this block, the usual follower of
+the id before it, and the frequencies of single ids.  The first two get as much
+of the code space as they deserve in the section: after as many hits in a row,
+with an equally sure follower, and when they agree or don't.
 
 As blocks are independent, numpy codes the n-th id of many blocks in one step.
+What needs no step is done for all ids together.
 """
 
 from __future__ import annotations
@@ -18,13 +20,17 @@ from functools import cached_property
 
 import numpy as np
 
-BLOCK_IDS = 8192
-#: Single ids are predicted with shares of 4096, frequencies are kept as shares of 2 ** 20.
-SHARE_BITS, SLOT_BITS = 12, 20
-#: Limits of a prediction's share, so that any other id can still be coded.
-LEAST, MOST = 16, 3900
-#: Places for order-2 predictions of a block, and how many hits in a row are told apart.
-PLACE_BITS, RUNS = 12, 4
+BLOCK_IDS = 4096
+#: Predictions get shares of 1024, single ids slots of 2 ** 20; both divide the code space.
+SHARE_BITS, SLOT_BITS = 10, 20
+SPACE_BITS = SHARE_BITS + SLOT_BITS
+#: Places for order-2 predictions of a block, as a power of two, and what an empty one holds.
+PLACE_BITS, EMPTY = 12, 0xFFFF
+#: How many hits in a row and how many degrees of sureness are told apart.
+RUNS, DEGREES = 4, 8
+STATES = RUNS * 2 * DEGREES
+#: Steps whose places in the code space are found together, few enough for the processor's cache.
+STEPS_AT_ONCE = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,33 +40,44 @@ class Statistics:
     ids: np.ndarray
     #: Slots of each of these ids out of 2 ** SLOT_BITS, one at least.
     slots: np.ndarray
-    #: The id that follows each of them most often.
+    #: The id that follows each of them most often, and how surely, in DEGREES.
     followers: np.ndarray
+    degrees: np.ndarray
+    #: Shares of the order-2 and the order-1 prediction in each state.
+    shares: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray) -> Statistics:
-        found, counts = np.unique(ids, return_counts=True)
-        slots = 1 + counts * ((1 << SLOT_BITS) - len(found)) // max(len(ids), 1)
-        slots[np.argsort(counts)[-1:]] += (1 << SLOT_BITS) - slots.sum()
+        counts = np.bincount(ids, minlength=1 << 16)
+        found = np.flatnonzero(counts)
+        slots = 1 + counts[found] * ((1 << SLOT_BITS) - len(found)) // max(len(ids), 1)
+        slots[np.argsort(counts[found])[-1:]] += (1 << SLOT_BITS) - slots.sum()
         pairs, often = np.unique(ids[:-1].astype(np.uint32) << 16 | ids[1:], return_counts=True)
-        pairs = pairs[np.argsort(often, kind="stable")]
-        follower = np.zeros(1 << 16, np.uint16)
-        follower[pairs >> 16] = pairs & 0xFFFF
-        return cls(found.astype("<u2"), slots.astype("<u4"), follower[found].astype("<u2"))
+        order = np.argsort(often, kind="stable")
+        follower, most = np.zeros((2, 1 << 16), np.int64)
+        follower[pairs[order] >> 16] = pairs[order] & 0xFFFF
+        most[pairs[order] >> 16] = often[order]
+        degrees = np.minimum(DEGREES * np.sqrt(most[found] / counts[found]), DEGREES - 1)
+        first = cls(found.astype("<u2"), slots.astype("<u4"), follower[found].astype("<u2"), degrees.astype("u1"),
+                    np.zeros((2, STATES), "<u2"))
+        return cls(first.ids, first.slots, first.followers, first.degrees, fair_shares(ids, first))
 
     def to_bytes(self) -> bytes:
-        return zlib.compress(self.ids.tobytes() + self.followers.tobytes() + self.slots.tobytes())
+        return zlib.compress(b"".join(part.tobytes() for part in (
+            self.shares, self.ids, self.followers, self.slots, self.degrees)))
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Statistics:
         plain = zlib.decompress(data)
-        n = len(plain) // 8
-        return cls(np.frombuffer(plain, "<u2", n), np.frombuffer(plain, "<u4", n, 4 * n),
-                   np.frombuffer(plain, "<u2", n, 2 * n))
+        at = 4 * STATES
+        n = (len(plain) - at) // 9
+        return cls(np.frombuffer(plain, "<u2", n, at), np.frombuffer(plain, "<u4", n, at + 4 * n),
+                   np.frombuffer(plain, "<u2", n, at + 2 * n), np.frombuffer(plain, "u1", n, at + 8 * n),
+                   np.frombuffer(plain, "<u2", 2 * STATES).reshape(2, STATES))
 
     def by_id(self, values: np.ndarray) -> np.ndarray:
         """A table of the values with a row for every possible id."""
-        table = np.zeros(1 << 16, np.int64)
+        table = np.zeros(1 << 16, values.dtype)
         table[self.ids] = values
         return table
 
@@ -70,106 +87,115 @@ class Statistics:
 
     @cached_property
     def begin(self) -> np.ndarray:
-        return self.by_id(np.cumsum(self.slots, dtype=np.int64) - self.slots)
+        return self.by_id(np.cumsum(self.slots, dtype=np.uint32) - self.slots)
 
     @cached_property
     def follower(self) -> np.ndarray:
         return self.by_id(self.followers)
 
+    @cached_property
+    def degree(self) -> np.ndarray:
+        return self.by_id(self.degrees)
+
     @cached_property
     def id_at(self) -> np.ndarray:
         """The id that owns each slot."""
         return np.repeat(self.ids, self.slots)
 
+    @cached_property
+    def spaces(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By case (see ``cases_of``): where its code space begins, its size, and the units of each slot of single ids."""
+        two, one = self.shares.astype(np.uint32)
+        nothing = np.zeros_like(two)
+        return tuple(np.stack(parts, 1).reshape(-1) for parts in (
+            (nothing, two << SLOT_BITS, two + one << SLOT_BITS), (two << SLOT_BITS, one << SLOT_BITS, nothing),
+            (nothing, nothing, (1 << SHARE_BITS) - two - one)))
+
 
-class Predictions:
-    """What each of several blocks predicts next; all start equal."""
-
-    def __init__(self, blocks: int, statistics: Statistics):
-        self.follower = statistics.follower
-        # One more than the id that came last, 0 for none.
-        self.seen = np.zeros(blocks << PLACE_BITS, np.int32)
-        self.two_share = np.full(blocks * RUNS * 2, 1000)
-        self.one_share = np.full(blocks * RUNS * 2, 1000)
-        self.run, self.last, self.before = np.zeros((3, blocks), np.int64)
-        self.block = np.arange(blocks)
-
-    def keep(self, blocks: int) -> None:
-        """Go on with the first blocks only; the others have ended."""
-        self.run, self.last, self.before = self.run[:blocks], self.last[:blocks], self.before[:blocks]
-        self.block = self.block[:blocks]
-
-    def look(self) -> None:
-        """The ids predicted now and their shares of the code space."""
-        self.place = (self.block << PLACE_BITS) + (
-            (self.last * 40503 + self.before * 30011 >> 3) & (1 << PLACE_BITS) - 1)
-        self.by_one = self.follower[self.last]
-        seen = self.seen[self.place]
-        self.by_two = np.where(seen > 0, seen - 1, self.by_one)
-        self.same = self.by_one == self.by_two
-        self.state = (self.block * RUNS + self.run) * 2 + self.same
-        self.second = self.two_share[self.state]
-        # Odd, so never nothing: a follower that comes after many misses must have its place.
-        first = (self.one_share[self.state] * (4096 - self.second) >> SHARE_BITS) | 1
-        self.single = self.second + np.where(self.same, 0, first)
-
-    def learn(self, ids: np.ndarray, two: np.ndarray) -> None:
-        """Take in the ids that came and whether order 2 predicted them."""
-        self.seen[self.place] = ids + 1
-        self.two_share[self.state] = np.clip(self.second + ((two * 4096 - self.second) >> 5), LEAST, MOST)
-        share = self.one_share[self.state]
-        moved = np.clip(share + (((ids == self.by_one) * 4096 - share) >> 5), LEAST, MOST)
-        self.one_share[self.state] = np.where(two, share, moved)
-        self.run = np.where(two, np.minimum(self.run + 1, RUNS - 1), 0)
-        self.before, self.last = self.last, ids
+def fair_shares(ids: np.ndarray, statistics: Statistics) -> np.ndarray:
+    """What the order-2 and order-1 predictions deserve by their hits in each state; every case keeps a share."""
+    if not len(ids):
+        return statistics.shares
+    cases = cases_of(in_columns(ids), statistics).T.reshape(-1)[:len(ids)]
+    hits = np.bincount(cases, minlength=3 * STATES).reshape(STATES, 3)
+    return (1 + hits[:, :2] * ((1 << SHARE_BITS) - 3) // np.maximum(hits.sum(1, keepdims=True), 1)).T.astype("<u2")
+
+
+def place_of(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Where a block keeps what followed these two ids (uint16, wrapping around)."""
+    return last * np.uint16(40503) + before * np.uint16(30011) >> np.uint16(16 - PLACE_BITS)
+
+
+def in_columns(ids: np.ndarray) -> np.ndarray:
+    """Ids with a column for each block; the last one is filled up with zeros."""
+    steps = min(len(ids), BLOCK_IDS)
+    table = np.zeros((-(-len(ids) // BLOCK_IDS), steps), np.uint16)
+    table.reshape(-1)[:len(ids)] = ids
+    return np.ascontiguousarray(table.T)
+
+
+def cases_of(columns: np.ndarray, statistics: Statistics) -> np.ndarray:
+    """For every id its state and which prediction it takes: 3 * state + 0 for order 2, 1 for order 1, 2 for order 0."""
+    last, before = np.zeros((2, *columns.shape), np.uint16)
+    last[1:], before[2:] = columns[:-1], columns[:-2]
+    block = np.arange(columns.shape[1]) << PLACE_BITS
+    seen = np.full(columns.shape[1] << PLACE_BITS, EMPTY, np.uint16)
+    by_two = np.empty_like(columns)
+    for came, place, found in zip(columns, place_of(last, before), by_two):
+        place = block + place
+        found[:] = seen[place]
+        seen[place] = came
+    by_one = statistics.follower[last]
+    np.copyto(by_two, by_one, where=by_two == EMPTY)
+    two = columns == by_two
+    run, all_hit = np.zeros(columns.shape, np.uint8), np.ones(columns.shape, bool)
+    for back in range(1, RUNS):
+        all_hit[:back] = False
+        all_hit[back:] &= two[:-back]
+        run += all_hit
+    state = (run * np.uint8(2) + (by_one == by_two)) * np.uint8(DEGREES) + statistics.degree[last]
+    return state * np.uint8(3) + np.where(two, np.uint8(0), np.uint8(2) - (columns == by_one))
 
 
 def encode_blocks(ids: np.ndarray, statistics: Statistics) -> list[bytes]:
     """Code ids (uint16) in blocks of BLOCK_IDS; the last one may be shorter."""
-    blocks = -(-len(ids) // BLOCK_IDS)
-    if not blocks:
+    if not len(ids):
         return []
-    table = np.zeros((blocks, BLOCK_IDS), np.uint16)
-    table.reshape(-1)[:len(ids)] = ids
-    columns = np.ascontiguousarray(table.T)
+    columns = in_columns(ids)
+    cases = cases_of(columns, statistics)
+    steps, blocks = columns.shape
     final = len(ids) - (blocks - 1) * BLOCK_IDS
-    model = Predictions(blocks, statistics)
-    words = np.zeros((blocks, BLOCK_IDS + 4), np.uint32)
-    ends = np.zeros(blocks, np.int64)
-    all_low, all_span = np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
-    low, span, end = all_low, all_span, ends
-    for step in range(BLOCK_IDS if blocks > 1 else final):
-        if step == final and blocks > 1:
-            low, span, end = low[:-1], span[:-1], end[:-1]
-            model.keep(blocks - 1)
-        came = columns[step, :len(low)].astype(np.int64)
-        model.look()
-        two = came == model.by_two
-        one = came == model.by_one
-        unit = span >> SHARE_BITS
-        used = model.single.astype(np.uint64) * unit
-        slot = (span - used) >> SLOT_BITS
-        added = np.where(two, 0, np.where(one, model.second.astype(np.uint64) * unit,
-                                          used + statistics.begin[came].astype(np.uint64) * slot))
-        low += added
-        for block in np.flatnonzero(low < added):  # a carry into what is written
-            at = end[block] - 1
-            words[block, at] += 1
-            while not words[block, at]:
-                at -= 1
-                words[block, at] += 1
-        span[:] = np.where(two, model.second.astype(np.uint64) * unit,
-                           np.where(one, (model.single - model.second).astype(np.uint64) * unit,
-                                    statistics.size[came].astype(np.uint64) * slot))
-        full = np.flatnonzero(span < 1 << 32)
-        words[full, end[full]] = low[full] >> 32
-        end[full] += 1
-        low[full] <<= 32
-        span[full] <<= 32
-        model.learn(came, two)
-    words[np.arange(blocks), ends] = all_low >> 32
-    words[np.arange(blocks), ends + 1] = all_low & 0xFFFFFFFF
-    return [row[:n + 2].astype("<u4").tobytes() for row, n in zip(words, ends)]
+    first, fixed, share = statistics.spaces
+    # Wider than the 32 bits of a word, so that carries can wait until the end.
+    words = np.zeros((blocks, steps + 3), np.uint64)
+    flat, end = words.reshape(-1), np.arange(blocks) * (steps + 3) + 1
+    low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
+    for start in range(0, steps, STEPS_AT_ONCE):
+        came, case = columns[start:start + STEPS_AT_ONCE], cases[start:start + STEPS_AT_ONCE]
+        begins = (first[case] + share[case] * statistics.begin[came]).astype(np.uint64)
+        sizes = (fixed[case] + share[case] * statistics.size[came]).astype(np.uint64)
+        for step, (begin, size) in enumerate(zip(begins, sizes), start):
+            n = blocks if step < final else blocks - 1
+            now, width = low[:n], span[:n]
+            width >>= SPACE_BITS
+            added = begin[:n] * width
+            now += added
+            carried = np.flatnonzero(now < added)
+            flat[end[carried] - 1] += 1
+            width *= size[:n]
+            full = np.flatnonzero(width < 1 << 32)
+            flat[end[full]] = now[full] >> 32
+            end[full] += 1
+            now[full] <<= 32
+            width[full] <<= 32
+    flat[end] = low >> 32
+    flat[end + 1] = low & 0xFFFFFFFF
+    ends = end + 2 - np.arange(blocks) * (steps + 3)
+    words = words[:, :ends.max()]
+    while (over := words >> 32).any():
+        words &= 0xFFFFFFFF
+        words[:, :-1] += over[:, 1:]
+    return [row[1:n].tobytes() for row, n in zip(words.astype("<u4"), ends)]
 
 
 def decode_blocks(coded: list[bytes], total: int, statistics: Statistics) -> np.ndarray:
@@ -177,32 +203,43 @@ def decode_blocks(coded: list[bytes], total: int, statistics: Statistics) -> np.
     blocks = len(coded)
     if not blocks:
         return np.zeros(0, np.uint16)
-    words = np.zeros((blocks, max(map(len, coded)) // 4 + 1), np.uint64)
+    width = max(map(len, coded)) // 4 + 1
+    words = np.zeros((blocks, width), "<u4")
     for row, data in zip(words, coded):
         row[:len(data) // 4] = np.frombuffer(data, "<u4")
+    flat, end = words.reshape(-1), np.arange(blocks) * width + 2
     final = total - (blocks - 1) * BLOCK_IDS
-    columns = np.zeros((BLOCK_IDS, blocks), np.uint16)
-    model = Predictions(blocks, statistics)
-    code, span = words[:, 0] << 32 | words[:, 1], np.full(blocks, 2 ** 64 - 1, np.uint64)
-    end = np.full(blocks, 2)
-    for step in range(BLOCK_IDS if blocks > 1 else final):
+    columns = np.zeros((min(total, BLOCK_IDS), blocks), np.uint16)
+    first, fixed, share = statistics.spaces
+    # Where the spaces of order 1 and of order 0 begin in each state.
+    one_at, none_at = first[1::3].astype(np.uint64), first[2::3].astype(np.uint64)
+    block = np.arange(blocks) << PLACE_BITS
+    seen = np.full(blocks << PLACE_BITS, EMPTY, np.uint16)
+    code, span = words[:, 0].astype(np.uint64) << 32 | words[:, 1], np.full(blocks, 2 ** 64 - 1, np.uint64)
+    last, before, run = np.zeros(blocks, np.uint16), np.zeros(blocks, np.uint16), np.zeros(blocks, np.uint8)
+    for step, column in enumerate(columns):
         if step == final and blocks > 1:
-            code, span, end = code[:-1], span[:-1], end[:-1]
-            model.keep(blocks - 1)
-        model.look()
-        unit = span >> SHARE_BITS
-        second, used = model.second.astype(np.uint64) * unit, model.single.astype(np.uint64) * unit
-        two, one = code < second, code < used
-        slot = (span - used) >> SLOT_BITS
-        place = np.where(one, 0, code - used) // slot
-        came = np.where(two, model.by_two, np.where(
-            one, model.by_one, statistics.id_at[place.view(np.int64)]))
-        code -= np.where(two, 0, np.where(one, second, used + statistics.begin[came].astype(np.uint64) * slot))
-        span = np.where(two, second, np.where(one, used - second, statistics.size[came].astype(np.uint64) * slot))
+            code, span, end, last, before, run, block = (
+                x[:-1] for x in (code, span, end, last, before, run, block))
+        place = block + place_of(last, before)
+        by_one, by_two = statistics.follower[last], seen[place]
+        np.copyto(by_two, by_one, where=by_two == EMPTY)
+        state = (run * np.uint8(2) + (by_one == by_two)) * np.uint8(DEGREES) + statistics.degree[last]
+        span >>= SPACE_BITS
+        value = code // span
+        rest = none_at[state]
+        two, none = value < one_at[state], value >= rest
+        case = state * np.uint8(3) + none + ~two
+        part = share[case]
+        came = np.where(two, by_two, by_one)
+        np.copyto(came, statistics.id_at[(value - rest).astype(np.uint32) * none // np.maximum(part, 1)], where=none)
+        code -= (first[case] + part * statistics.begin[came]) * span
+        span *= fixed[case] + part * statistics.size[came]
         full = np.flatnonzero(span < 1 << 32)
-        code[full] = code[full] << 32 | words[full, end[full]]
+        code[full] = code[full] << 32 | flat[end[full]]
         end[full] += 1
         span[full] <<= 32
-        columns[step, :len(came)] = came
-        model.learn(came, two)
+        seen[place] = column[:len(came)] = came
+        run = np.minimum(run + 1, RUNS - 1) * two
+        last, before = came, last
     return columns.T.reshape(-1)[:total]

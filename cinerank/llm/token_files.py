@@ -17,14 +17,17 @@ manifest with their number of ids.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +40,21 @@ from cinerank.session import materialize, run_folder
 
 END_ID = 1
 #: A section is closed after the document with which it reaches so many ids.
-SECTION_IDS = 1500 * BLOCK_IDS
+SECTION_IDS = 2000 * BLOCK_IDS
 REMEMBERED_WORDS = 600_000
-SPACES = re.compile(r"[ \t\n\v\f\r]+")
+WORDS_AT_ONCE = 10_000
+#: Documents are encoded together, as each of their distinct words is then looked up once.
+DOCUMENTS_AT_ONCE = 2048
+#: Divides texts into runs of letters, digits and other characters.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class WordIds(dict):
     """Ids of the space-separated pieces of texts, each encoded once per worker.
 
-    Fits vocabularies that drop white space and never look across it.
+    Fits vocabularies that drop white space and never look across it.  If one also
+    lower-cases texts and divides them by WORD_PATTERN, pieces are made alike first,
+    and those of plain letters are encoded together without being normalised.
     """
 
     def __init__(self, spec: str):
@@ -56,19 +65,56 @@ class WordIds(dict):
         self.tokenizer.no_padding()
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids must fit into 16 bits")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed 16-bit ids of every text."""
-        split = [SPACES.split(text) for text in texts]
-        new = list({word for words in split for word in words if word not in self})
+        parsed = json.loads(spec)
+        self.special = [token["content"] for token in parsed["added_tokens"]]
+        self.plain = None
+        suffix, vocab = parsed["model"].get("end_of_word_suffix"), parsed["model"]["vocab"]
+        if (suffix and all(letter + suffix in vocab and letter in vocab for letter in ascii_lowercase)
+                and {"type": "Lowercase"} in (parsed["normalizer"] or {}).get("normalizers", [])
+                and (parsed["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern") == {"Regex": WORD_PATTERN}):
+            self.plain = Tokenizer.from_str(json.dumps(parsed | {
+                "normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None, "padding": None}))
+            self.ends_word = np.zeros(1 << 16, bool)
+            self.ends_word[[number for token, number in vocab.items() if token.endswith(suffix)]] = True
+
+    def alike(self, texts: pa.Array) -> pa.Array:
+        """Texts in lower case with full stops and commas apart from words, unless a special token may be in them."""
+        lower = pc.ascii_lower(texts)
+        apart = pc.replace_substring_regex(lower, "([a-z])([.,])", r"\1 \2")
+        for content in self.special:
+            apart = pc.if_else(pc.match_substring(lower, content, ignore_case=True), texts, apart)
+        return apart
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the packed 16-bit ids of words."""
+        plain = [word for word in words if word.isascii() and word.isalpha() and word.islower()] if self.plain else []
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[at:at + WORDS_AT_ONCE]
+            ids = np.array(self.plain.encode(part, is_pretokenized=True, add_special_tokens=False).ids, np.uint16)
+            ends = (2 * np.flatnonzero(self.ends_word[ids]) + 2).tolist()
+            packed = ids.tobytes()
+            self.update((word, packed[i:j]) for word, i, j in zip(part, [0, *ends], ends))
+        others = [word for word in words if word not in self]
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            part = others[at:at + WORDS_AT_ONCE]
+            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[word] = array("H", coded.ids).tobytes()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        words = pc.ascii_split_whitespace(self.alike(texts) if self.plain else texts)
+        coded = words.flatten().dictionary_encode()
+        found = coded.dictionary.to_pylist()
+        new = [word for word in found if word not in self]
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
-            new = list({word for words in split for word in words})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[word] = np.array(coded.ids, np.uint16).tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            new = found
+        self.learn(new)
+        packed = pa.array(map(self.__getitem__, found), pa.large_binary()).take(coded.indices)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(packed).to_numpy(), dtype=np.int64)]) // 2
+        ids = np.frombuffer(packed.buffers()[2], "<u2", ends[-1]) if ends[-1] else np.zeros(0, "<u2")
+        lengths = pc.list_value_length(words).to_numpy()
+        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(lengths)])])
 
 
 @lru_cache(maxsize=1)
@@ -98,32 +144,47 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, id_col:
         temporary = f"{path}/{name}.attempt-{task.taskAttemptId()}"
         total = 0
         with store.open_output_stream(temporary) as out:
-            ids, parts, size = [], [], 0
-            for batch in slices(batches):
-                for doc_id, packed in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist())):
-                    ids.append(doc_id)
-                    parts.append(packed + END_ID.to_bytes(2, "little"))
-                    size += len(parts[-1]) // 2
-                    if size >= SECTION_IDS:
-                        out.write(section(ids, parts))
-                        total, ids, parts, size = total + size, [], [], 0
-            if ids:
-                out.write(section(ids, parts))
+            for doc_ids, counts, ids in whole_sections(batches, words):
+                out.write(section(doc_ids, counts, ids))
+                total += len(ids)
         store.move(temporary, f"{path}/{name}")
-        yield pa.RecordBatch.from_pylist([{"file": name, "ids": total + size}])
+        yield pa.RecordBatch.from_pylist([{"file": name, "ids": total}])
 
     return materialize(rows.mapInArrow(run, "file string, ids bigint"), "token_manifest")
 
 
-def section(doc_ids: list[int | None], parts: list[bytes]) -> bytes:
+def whole_sections(batches: Iterator[pa.RecordBatch], words: WordIds) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Document ids, their numbers of tokens and all their ids, END_ID after each document, for every section."""
+    waiting, size = [], 0
+    for batch in slices(batches, DOCUMENTS_AT_ONCE):
+        ids, counts = words.encode(batch.column(1))
+        ids = np.insert(ids, np.cumsum(counts), END_ID)
+        ends = np.concatenate([[0], np.cumsum(counts + 1)])
+        first = 0
+        while first < len(counts):
+            last = min(int(np.searchsorted(ends, ends[first] + SECTION_IDS - size)), len(counts))
+            waiting.append((batch.column(0)[first:last], counts[first:last] + 1, ids[ends[first]:ends[last]]))
+            size += int(ends[last] - ends[first])
+            first = last
+            if size >= SECTION_IDS:
+                yield joined(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield joined(waiting)
+
+
+def joined(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    doc_ids, counts, ids = zip(*parts)
+    return pa.concat_arrays(doc_ids), np.concatenate(counts), np.concatenate(ids)
+
+
+def section(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """The bytes of a section with the given documents."""
     sink = pa.BufferOutputStream()
-    index = pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array([len(p) // 2 for p in parts], pa.int64())],
-                            ["doc_id", "n_tokens"])
+    index = pa.record_batch([doc_ids, pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
     with pa.ipc.new_stream(sink, index.schema) as writer:
         writer.write_batch(index)
     head = sink.getvalue().to_pybytes()
-    ids = np.frombuffer(b"".join(parts), "<u2")
     statistics = Statistics.of(ids)
     known = statistics.to_bytes()
     coded = encode_blocks(ids, statistics)

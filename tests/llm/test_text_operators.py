@@ -9,6 +9,7 @@ from array import array
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -348,6 +349,20 @@ def test_token_files_hold_every_document(spark, tmp_path):
     assert token_files.read_token_files(none, str(tmp_path / "none")).count() == 0
 
 
+def test_words_are_encoded_once_whatever_their_case_and_punctuation():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    library, words = Tokenizer.from_str(spec), token_files.WordIds(spec)
+    words.encode(pa.array(["River, river. RIVER river"]))
+    assert set(words) == {"river", ",", "."}
+    # Made-up texts with special tokens, contractions, and characters that combine or change length in lower case.
+    texts = ["", " ", "A.b,c..d ,x", "It's. DON'T, 'Re.", "<|ENDOFTEXT|> Ab.", "<|endoftext|>. Ab,c", "a.\u0301b,\u0338 \u0130I.",
+             "a\x1cb.\x85c\xa0D,e", "\u212a. ab1.2,c3", "x" * 500 + "."]
+    ids, counts = words.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [
+        library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 # -- quality -------------------------------------------------------------------
 
 def test_rule_measurements(spark):
