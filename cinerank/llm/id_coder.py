@@ -143,9 +143,9 @@ def cases_of(columns: np.ndarray, statistics: Statistics) -> np.ndarray:
     by_two = np.empty_like(columns)
     for came, place, found in zip(columns, place_of(last, before), by_two):
         place = block + place
-        found[:] = seen[place]
+        found[:] = seen.take(place)
         seen[place] = came
-    by_one = statistics.follower[last]
+    by_one = statistics.follower.take(last)
     np.copyto(by_two, by_one, where=by_two == EMPTY)
     two = columns == by_two
     run, all_hit = np.zeros(columns.shape, np.uint8), np.ones(columns.shape, bool)
@@ -153,7 +153,7 @@ def cases_of(columns: np.ndarray, statistics: Statistics) -> np.ndarray:
         all_hit[:back] = False
         all_hit[back:] &= two[:-back]
         run += all_hit
-    state = (run * np.uint8(2) + (by_one == by_two)) * np.uint8(DEGREES) + statistics.degree[last]
+    state = (run * np.uint8(2) + (by_one == by_two)) * np.uint8(DEGREES) + statistics.degree.take(last)
     return state * np.uint8(3) + np.where(two, np.uint8(0), np.uint8(2) - (columns == by_one))
 
 
@@ -172,8 +172,8 @@ def encode_blocks(ids: np.ndarray, statistics: Statistics) -> list[bytes]:
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
     for start in range(0, steps, STEPS_AT_ONCE):
         came, case = columns[start:start + STEPS_AT_ONCE], cases[start:start + STEPS_AT_ONCE]
-        begins = (first[case] + share[case] * statistics.begin[came]).astype(np.uint64)
-        sizes = (fixed[case] + share[case] * statistics.size[came]).astype(np.uint64)
+        begins = (first.take(case) + share.take(case) * statistics.begin.take(came)).astype(np.uint64)
+        sizes = (fixed.take(case) + share.take(case) * statistics.size.take(came)).astype(np.uint64)
         for step, (begin, size) in enumerate(zip(begins, sizes), start):
             n = blocks if step < final else blocks - 1
             now, width = low[:n], span[:n]
@@ -222,19 +222,19 @@ def decode_blocks(coded: list[bytes], total: int, statistics: Statistics) -> np.
             code, span, end, last, before, run, block = (
                 x[:-1] for x in (code, span, end, last, before, run, block))
         place = block + place_of(last, before)
-        by_one, by_two = statistics.follower[last], seen[place]
+        by_one, by_two = statistics.follower.take(last), seen.take(place)
         np.copyto(by_two, by_one, where=by_two == EMPTY)
-        state = (run * np.uint8(2) + (by_one == by_two)) * np.uint8(DEGREES) + statistics.degree[last]
+        state = (run * np.uint8(2) + (by_one == by_two)) * np.uint8(DEGREES) + statistics.degree.take(last)
         span >>= SPACE_BITS
         value = code // span
-        rest = none_at[state]
-        two, none = value < one_at[state], value >= rest
+        rest = none_at.take(state)
+        two, none = value < one_at.take(state), value >= rest
         case = state * np.uint8(3) + none + ~two
-        part = share[case]
+        part = share.take(case)
         came = np.where(two, by_two, by_one)
-        np.copyto(came, statistics.id_at[(value - rest).astype(np.uint32) * none // np.maximum(part, 1)], where=none)
-        code -= (first[case] + part * statistics.begin[came]) * span
-        span *= fixed[case] + part * statistics.size[came]
+        np.copyto(came, statistics.id_at.take((value - rest).astype(np.uint32) * none // np.maximum(part, 1)), where=none)
+        code -= (first.take(case) + part * statistics.begin.take(came)) * span
+        span *= fixed.take(case) + part * statistics.size.take(came)
         full = np.flatnonzero(span < 1 << 32)
         code[full] = code[full] << 32 | flat[end[full]]
         end[full] += 1

@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from cinerank.llm.batches import a_task_each, open_folder, slices, text_or_empty
+from cinerank.llm.byte_bpe import byte_symbols
 from cinerank.llm.id_coder import BLOCK_IDS, Statistics, decode_blocks, encode_blocks
 from cinerank.session import materialize, run_folder
 
@@ -48,6 +49,11 @@ DOCUMENTS_AT_ONCE = 2048
 #: Divides texts into runs of letters, digits and other characters.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+#: Letters that stay letters of their own when normalised.
+PLAIN_LETTER = "[a-zA-ZÀ-ÖØ-öø-ÿ]"
+PLAIN_WORD = re.compile(f"{PLAIN_LETTER}+")
+LETTERS = [letter for letter in map(chr, range(256)) if PLAIN_WORD.fullmatch(letter) and letter == letter.lower()]
+
 
 class WordIds(dict):
     """Ids of the space-separated pieces of texts, each encoded once per worker.
@@ -69,7 +75,9 @@ class WordIds(dict):
         self.special = [token["content"] for token in parsed["added_tokens"]]
         self.plain = None
         suffix, vocab = parsed["model"].get("end_of_word_suffix"), parsed["model"]["vocab"]
-        if (suffix and all(letter + suffix in vocab and letter in vocab for letter in ascii_lowercase)
+        symbol = {byte: char for char, byte in byte_symbols().items()}
+        self.symbols = {ord(letter): "".join(symbol[byte] for byte in letter.encode()) for letter in LETTERS}
+        if (suffix and all(char in vocab and char + suffix in vocab for chars in self.symbols.values() for char in chars)
                 and {"type": "Lowercase"} in (parsed["normalizer"] or {}).get("normalizers", [])
                 and (parsed["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern") == {"Regex": WORD_PATTERN}):
             self.plain = Tokenizer.from_str(json.dumps(parsed | {
@@ -78,19 +86,20 @@ class WordIds(dict):
             self.ends_word[[number for token, number in vocab.items() if token.endswith(suffix)]] = True
 
     def alike(self, texts: pa.Array) -> pa.Array:
-        """Texts in lower case with full stops and commas apart from words, unless a special token may be in them."""
+        """Texts in lower case with punctuation apart from the word before, unless a special token may be in them."""
         lower = pc.ascii_lower(texts)
-        apart = pc.replace_substring_regex(lower, "([a-z])([.,])", r"\1 \2")
+        apart = pc.replace_substring_regex(lower, f"({PLAIN_LETTER})([!-&(-/:-@\\[-`{{-~])", r"\1 \2")
         for content in self.special:
             apart = pc.if_else(pc.match_substring(lower, content, ignore_case=True), texts, apart)
         return apart
 
     def learn(self, words: list[str]) -> None:
         """Remember the packed 16-bit ids of words."""
-        plain = [word for word in words if word.isascii() and word.isalpha() and word.islower()] if self.plain else []
+        plain = list(filter(PLAIN_WORD.fullmatch, words)) if self.plain else []
         for at in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[at:at + WORDS_AT_ONCE]
-            ids = np.array(self.plain.encode(part, is_pretokenized=True, add_special_tokens=False).ids, np.uint16)
+            symbols = " ".join(part).lower().translate(self.symbols).split(" ")
+            ids = np.array(self.plain.encode(symbols, is_pretokenized=True, add_special_tokens=False).ids, np.uint16)
             ends = (2 * np.flatnonzero(self.ends_word[ids]) + 2).tolist()
             packed = ids.tobytes()
             self.update((word, packed[i:j]) for word, i, j in zip(part, [0, *ends], ends))
