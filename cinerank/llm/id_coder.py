@@ -15,7 +15,7 @@ What needs no step is done for all ids together.
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -45,6 +45,8 @@ class Statistics:
     degrees: np.ndarray
     #: Shares of the order-2 and the order-1 prediction in each state.
     shares: np.ndarray
+    #: The ids that these statistics were taken from and their cases (see ``cases_of``), not stored.
+    source: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def of(cls, ids: np.ndarray) -> Statistics:
@@ -53,14 +55,18 @@ class Statistics:
         slots = 1 + counts[found] * ((1 << SLOT_BITS) - len(found)) // max(len(ids), 1)
         slots[np.argsort(counts[found])[-1:]] += (1 << SLOT_BITS) - slots.sum()
         pairs, often = np.unique(ids[:-1].astype(np.uint32) << 16 | ids[1:], return_counts=True)
-        order = np.argsort(often, kind="stable")
         follower, most = np.zeros((2, 1 << 16), np.int64)
-        follower[pairs[order] >> 16] = pairs[order] & 0xFFFF
-        most[pairs[order] >> 16] = often[order]
+        if len(pairs):
+            firsts = np.flatnonzero(np.diff(pairs >> 16, prepend=-1))
+            best = np.maximum.reduceat(often << 16 | pairs & 0xFFFF, firsts)
+            follower[pairs[firsts] >> 16], most[pairs[firsts] >> 16] = best & 0xFFFF, best >> 16
         degrees = np.minimum(DEGREES * np.sqrt(most[found] / counts[found]), DEGREES - 1)
         first = cls(found.astype("<u2"), slots.astype("<u4"), follower[found].astype("<u2"), degrees.astype("u1"),
                     np.zeros((2, STATES), "<u2"))
-        return cls(first.ids, first.slots, first.followers, first.degrees, fair_shares(ids, first))
+        if not len(ids):
+            return first
+        cases = cases_of(in_columns(ids), first)
+        return replace(first, shares=fair_shares(cases, len(ids)), source=(ids, cases))
 
     def to_bytes(self) -> bytes:
         return zlib.compress(b"".join(part.tobytes() for part in (
@@ -112,12 +118,9 @@ class Statistics:
             (nothing, nothing, (1 << SHARE_BITS) - two - one)))
 
 
-def fair_shares(ids: np.ndarray, statistics: Statistics) -> np.ndarray:
+def fair_shares(cases: np.ndarray, n: int) -> np.ndarray:
     """What the order-2 and order-1 predictions deserve by their hits in each state; every case keeps a share."""
-    if not len(ids):
-        return statistics.shares
-    cases = cases_of(in_columns(ids), statistics).T.reshape(-1)[:len(ids)]
-    hits = np.bincount(cases, minlength=3 * STATES).reshape(STATES, 3)
+    hits = np.bincount(cases.T.reshape(-1)[:n], minlength=3 * STATES).reshape(STATES, 3)
     return (1 + hits[:, :2] * ((1 << SHARE_BITS) - 3) // np.maximum(hits.sum(1, keepdims=True), 1)).T.astype("<u2")
 
 
@@ -162,7 +165,9 @@ def encode_blocks(ids: np.ndarray, statistics: Statistics) -> list[bytes]:
     if not len(ids):
         return []
     columns = in_columns(ids)
-    cases = cases_of(columns, statistics)
+    source, cases = statistics.source or (None, None)
+    if source is not ids:
+        cases = cases_of(columns, statistics)
     steps, blocks = columns.shape
     final = len(ids) - (blocks - 1) * BLOCK_IDS
     first, fixed, share = statistics.spaces
@@ -171,7 +176,7 @@ def encode_blocks(ids: np.ndarray, statistics: Statistics) -> list[bytes]:
     flat, end = words.reshape(-1), np.arange(blocks) * (steps + 3) + 1
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
     for start in range(0, steps, STEPS_AT_ONCE):
-        came, case = columns[start:start + STEPS_AT_ONCE], cases[start:start + STEPS_AT_ONCE]
+        came, case = (x[start:start + STEPS_AT_ONCE].astype(np.intp) for x in (columns, cases))
         begins = (first.take(case) + share.take(case) * statistics.begin.take(came)).astype(np.uint64)
         sizes = (fixed.take(case) + share.take(case) * statistics.size.take(came)).astype(np.uint64)
         for step, (begin, size) in enumerate(zip(begins, sizes), start):
@@ -216,25 +221,27 @@ def decode_blocks(coded: list[bytes], total: int, statistics: Statistics) -> np.
     block = np.arange(blocks) << PLACE_BITS
     seen = np.full(blocks << PLACE_BITS, EMPTY, np.uint16)
     code, span = words[:, 0].astype(np.uint64) << 32 | words[:, 1], np.full(blocks, 2 ** 64 - 1, np.uint64)
-    last, before, run = np.zeros(blocks, np.uint16), np.zeros(blocks, np.uint16), np.zeros(blocks, np.uint8)
+    first, fixed, share = (x.astype(np.uint64) for x in (first, fixed, share))
+    last, before, run, row = np.zeros(blocks, np.uint16), np.zeros(blocks, np.uint16), *np.zeros((2, blocks), np.intp)
     for step, column in enumerate(columns):
         if step == final and blocks > 1:
-            code, span, end, last, before, run, block = (
-                x[:-1] for x in (code, span, end, last, before, run, block))
+            code, span, end, last, before, run, row, block = (
+                x[:-1] for x in (code, span, end, last, before, run, row, block))
         place = block + place_of(last, before)
-        by_one, by_two = statistics.follower.take(last), seen.take(place)
-        np.copyto(by_two, by_one, where=by_two == EMPTY)
-        state = (run * np.uint8(2) + (by_one == by_two)) * np.uint8(DEGREES) + statistics.degree.take(last)
+        by_one, by_two = statistics.follower.take(row), seen.take(place)
+        by_two = np.where(by_two == EMPTY, by_one, by_two)
+        state = (run * 2 + (by_one == by_two)) * DEGREES + statistics.degree.take(row)
         span >>= SPACE_BITS
         value = code // span
         rest = none_at.take(state)
         two, none = value < one_at.take(state), value >= rest
-        case = state * np.uint8(3) + none + ~two
+        case = state * 3 + none + ~two
         part = share.take(case)
-        came = np.where(two, by_two, by_one)
-        np.copyto(came, statistics.id_at.take((value - rest).astype(np.uint32) * none // np.maximum(part, 1)), where=none)
-        code -= (first.take(case) + part * statistics.begin.take(came)) * span
-        span *= fixed.take(case) + part * statistics.size.take(came)
+        slot = (value - rest).astype(np.uint32) * none // np.maximum(part, 1).astype(np.uint32)
+        came = np.where(none, statistics.id_at.take(slot), np.where(two, by_two, by_one))
+        row = came.astype(np.intp)
+        code -= (first.take(case) + part * statistics.begin.take(row)) * span
+        span *= fixed.take(case) + part * statistics.size.take(row)
         full = np.flatnonzero(span < 1 << 32)
         code[full] = code[full] << 32 | flat[end[full]]
         end[full] += 1
