@@ -60,7 +60,7 @@ class WordIds(dict):
 
     Fits vocabularies that drop white space and never look across it.  If one also
     lower-cases texts and divides them by WORD_PATTERN, pieces are made alike first,
-    and those of plain letters are encoded together without being normalised.
+    and those of plain letters are encoded together, without the normaliser.
     """
 
     def __init__(self, spec: str):
@@ -99,7 +99,8 @@ class WordIds(dict):
         for at in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[at:at + WORDS_AT_ONCE]
             symbols = " ".join(part).lower().translate(self.symbols).split(" ")
-            ids = np.array(self.plain.encode(symbols, is_pretokenized=True, add_special_tokens=False).ids, np.uint16)
+            ids = np.array(self.plain.encode_batch_fast(
+                [symbols], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint16)
             ends = (2 * np.flatnonzero(self.ends_word[ids]) + 2).tolist()
             packed = ids.tobytes()
             self.update((word, packed[i:j]) for word, i, j in zip(part, [0, *ends], ends))
