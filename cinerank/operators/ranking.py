surrogate_key: number stored rows in place instead of shuffling them again

Symptom: giving rows dense ids sorted and stored them, then shuffled all of them a second time only to look up where their file's ids start.
Evidence: on 9.0 million ratings the job took 22.0 CPU seconds and wrote 392 MB of shuffle data, 221 MB of it for that lookup; two regular expressions on the file name also ran for every row.
Fix: the start of each file, one row a file, is broadcast and joined by file name, and the expressions run once a file; numbering within groups keeps its join.
Effect: at 1 GB of input CPU 838 -> 599 s, shuffle 3.85 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4698 -> 2756 s, shuffle 23.07 -> 9.95 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 18.51 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 870 -> 642 s, shuffle 3.66 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -69,8 +69,12 @@ def rank_all(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
     group_names = [g if isinstance(g, str) else None for g in groups]
     if any(g is None for g in group_names):
         raise TypeError("group columns must be given by name")
-    spans = (tagged.groupBy("_rank_task", *group_names)
-             .agg(F.count(F.lit(1)).alias("_span_rows"), F.min("_rank_row").alias("_span_first")))
+    if groups:
+        # These rows may be shuffled to their spans, and a number is shorter than a file's name.
+        tagged = tagged.withColumn("_rank_file", _file_number("_rank_file"))
+    spans = (tagged.groupBy("_rank_file", *group_names)
+             .agg(F.count(F.lit(1)).alias("_span_rows"), F.min("_rank_row").alias("_span_first"))
+             .withColumn("_rank_task", F.col("_rank_file") if groups else _file_number("_rank_file")))
     before = Window.partitionBy(*group_names).orderBy("_rank_task").rowsBetween(
         Window.unboundedPreceding, -1)
     spans = spans.withColumn("_span_before",
@@ -80,9 +84,11 @@ def rank_all(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
     if position_col:
         spans = spans.withColumn("_task_before", F.coalesce(F.sum("_span_rows").over(earlier_tasks), F.lit(0)))
     spans = spans.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_names)],
-                         F.col("_rank_task").alias("_span_task"), "_span_first", "_span_before",
+                         F.col("_rank_file").alias("_span_file"), "_span_first", "_span_before",
                          *["_task_before"] * bool(position_col))
-    cond = F.col("_rank_task") == F.col("_span_task")
+    if not groups:
+        spans = F.broadcast(spans)  # one row for each file
+    cond = F.col("_rank_file") == F.col("_span_file")
     for i, g in enumerate(group_names):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
     joined = tagged.join(spans, cond, "inner")
@@ -90,7 +96,7 @@ def rank_all(df: DataFrame, group_cols: Sequence, order_cols: Sequence,
     out = joined.withColumn(rank_col, rank)
     if position_col:
         out = out.withColumn(position_col, F.col("_task_before") + F.col("_rank_row") + 1).drop("_task_before")
-    return out.drop("_rank_task", "_rank_row", "_span_task", "_span_first", "_span_before",
+    return out.drop("_rank_file", "_rank_row", "_span_file", "_span_first", "_span_before",
                     *[f"_g{i}" for i in range(len(group_names))])
 
 
@@ -106,18 +112,24 @@ def _sorted_on_storage(ordered: DataFrame) -> DataFrame:
     path = run_folder(spark, "sorted")
     ordered.write.parquet(path)
     back = spark.read.schema(ordered.schema).parquet(path)
-    # A task may split its output over several files (part-<task>-...-c000,
-    # -c001, ... when a record limit per file is set); files order by task,
-    # then by that counter.
-    name = F.col("_metadata.file_name")
-    task = F.regexp_extract(name, r"^part-([0-9]+)", 1).cast("long")
-    counter = F.coalesce(F.regexp_extract(name, r"-c([0-9]+)(\.|$)", 1).try_cast("long"), F.lit(0))
     return back.select(
         *[F.col(f"`{c}`") for c in back.columns],
-        (task * F.lit(1_000_000) + counter).alias("_rank_task"),
+        F.col("_metadata.file_name").alias("_rank_file"),
         F.col("_metadata.row_index").alias("_rank_row"))
 
 
+def _file_number(name: str) -> Column:
+    """A number that orders the files of a sorted write, from the column with their names.
+
+    A task may split its output over several files (part-<task>-...-c000,
+    -c001, ... when a record limit per file is set); files order by task,
+    then by that counter.
+    """
+    task = F.regexp_extract(name, r"^part-([0-9]+)", 1).cast("long")
+    counter = F.coalesce(F.regexp_extract(name, r"-c([0-9]+)(\.|$)", 1).try_cast("long"), F.lit(0))
+    return task * F.lit(1_000_000) + counter
+
+
 def dense_ids(df: DataFrame, id_col: str, order_cols: Sequence | None = None,
               start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` with no gap, in ``order_cols`` order.

@@ -153,6 +153,25 @@ def test_dense_ids_number_from_one_materialized_sort(spark):
     assert sorted(r.n for r in rows) == list(range(1, 1001))
 
 
+def test_rows_are_not_shuffled_again_to_get_their_dense_id(spark):
+    """Rows with nulls, NaN and repeats are numbered where they are stored, whatever size Spark expects to broadcast."""
+    rows = [(None, 2.0), (1, float("nan")), (1, 5.0), (1, 5.0), (1, None), (None, None), (0, 1.0)]
+    order = [F.col("k").asc_nulls_first(), F.col("v").asc_nulls_first()]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = dense_ids(spark.createDataFrame(rows, "k int, v double").repartition(3), "id", order)
+        got = [(r.id, r.k, str(r.v)) for r in numbered.orderBy("id").collect()]
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        empty = dense_ids(spark.createDataFrame([], "k int, v double"), "id", order).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(1, None, "None"), (2, None, "2.0"), (3, 0, "1.0"), (4, 1, "None"), (5, 1, "5.0"), (6, 1, "5.0"),
+                   (7, 1, "nan")]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert empty == []
+
+
 def _spans(pattern, token):
     """The first case-insensitive match of ``pattern`` covers the whole token."""
     try:
