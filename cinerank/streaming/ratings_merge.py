@@ -79,9 +79,11 @@ def merge_stream(spark: SparkSession, changes: DataFrame, table_path: str, stagi
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", _bucket(buckets)).repartition("bucket").persist()
         # Buckets are merged in turns, each with so few changes that they can be broadcast.
-        turns = min(buckets, -(-batch.count() // CHANGES_PER_TURN))
-        for turn in range(turns):
-            in_turn = F.col("bucket") % turns == turn
+        changes_in = {row["bucket"]: row["count"] for row in batch.groupBy("bucket").count().collect()}
+        turns = min(buckets, -(-sum(changes_in.values()) // CHANGES_PER_TURN))
+        for turn in sorted({bucket % turns for bucket in changes_in}):
+            # Listed values let Spark skip the folders of all other buckets.
+            in_turn = F.col("bucket").isin([bucket for bucket in changes_in if bucket % turns == turn])
             stage = f"{staging}/batch={batch_id}/turn={turn}-of-{turns}"
             # A stop while buckets are swapped in may have removed some of them, so a
             # replay must not read the table again: the finished stage has all rows.
@@ -97,8 +99,7 @@ def merge_stream(spark: SparkSession, changes: DataFrame, table_path: str, stagi
 
     def merged_buckets(batch: DataFrame, in_turn: F.Column) -> DataFrame:
         """All rows of the buckets that the changes touch."""
-        current = (spark.read.parquet(table_path).where(in_turn & F.col("user_id").isNotNull())
-                   .join(F.broadcast(batch.select("bucket").distinct()), "bucket", "left_semi"))
+        current = spark.read.parquet(table_path).where(in_turn & F.col("user_id").isNotNull())
         merged = apply_winners(current.select(*RATING_COLUMNS), batch).withColumn("bucket", _bucket(buckets))
         # A delete leaves a marker row (null ids), so that the partition overwrite also
         # replaces the old rows of a bucket that has no others now.
